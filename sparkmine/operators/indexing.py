@@ -39,3 +39,23 @@ def dense_index(
         .withColumn(index_col, (F.col("_offset") + F.row_number().over(within) - 1 + F.lit(start)).cast("bigint"))
         .drop("_range", "_offset")
     )
+
+
+def running_sum(df: DataFrame, order_by: list[str], value: str, out: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over all rows up to and including this one in ``order_by``.
+
+    Same range-partitioned scheme as :func:`dense_index`: each range sums its own rows and adds
+    the totals of the ranges before it, so no task sees all rows.
+    """
+    spark = df.sparkSession
+    n = ranges or shuffle_partitions(spark)
+    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(c) for c in order_by]).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(out, F.col("_offset") + F.sum(value).over(within))
+        .drop("_range", "_offset")
+    )

@@ -6,8 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_rating_model(train: DataFrame, depth: int = 5, rate: float = 0.1, trees: int = 100, seed: int = 553):
-    """Fit boosted trees to ``label`` from the ``features`` array column."""
+def fit_rating_model(
+    train: DataFrame,
+    depth: int = 5,
+    rate: float = 0.1,
+    trees: int = 100,
+    seed: int = 553,
+    min_rows_per_node: int = 50,
+    min_gain: float = 0.01,
+):
+    """Fit boosted trees to ``label`` from the ``features`` array column.
+
+    A split must keep ``min_rows_per_node`` rows on each side and lower the squared error by at
+    least ``min_gain``; on weakly informative features this keeps a hundred trees from fitting
+    noise, so held-out error stays at or below that of predicting the mean.
+    """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import GBTRegressor
 
@@ -15,6 +28,7 @@ def fit_rating_model(train: DataFrame, depth: int = 5, rate: float = 0.1, trees:
     learner = GBTRegressor(
         featuresCol="_fv", labelCol="label", maxDepth=depth, stepSize=rate, maxIter=trees,
         lossType="squared", seed=seed, maxBins=64,
+        minInstancesPerNode=min_rows_per_node, minInfoGain=min_gain,
     )
     return learner.fit(data)
 
