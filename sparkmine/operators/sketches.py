@@ -59,15 +59,22 @@ def bloom_hash_count(expected: int, bits: int = BLOOM_BITS) -> int:
 def bloom_seen(arrivals: DataFrame, bits: int = BLOOM_BITS, seed: int = 553, hashes: int | None = None) -> DataFrame:
     """Per arrival: seen_before (exact) and maybe_seen (Bloom filter of all earlier arrivals).
 
-    A bit is set before arrival s when its first setter has a smaller seq; the filter reports a
-    key when all its bits are set. Returns seq, batch, user_id, seen_before, maybe_seen.
+    Returns seq, batch, user_id, seen_before, maybe_seen.
     """
     k = hashes or bloom_hash_count(arrivals.count(), bits)
-    with_bits = arrivals.select("seq", "batch", "user_id", hash_buckets(F.col("user_id"), k, bits, seed).alias("_bits"))
-    exploded = with_bits.select("seq", F.explode(F.array_distinct("_bits")).alias("bit"))
+    with_bits = arrivals.withColumn("bits", hash_buckets(F.col("user_id"), k, bits, seed))
+    return bloom_seen_from_bits(with_bits, broadcast_setters=bits <= 10_000_000)
+
+
+def bloom_seen_from_bits(arrivals: DataFrame, broadcast_setters: bool = True) -> DataFrame:
+    """Bloom flags for arrivals that carry their bit positions in ``bits``.
+
+    A bit is set before arrival s when its first setter has a smaller seq; the filter reports a
+    key when all its bits are set. The first-setter table has at most one row per filter bit.
+    """
+    exploded = arrivals.select("seq", F.explode(F.array_distinct("bits")).alias("bit"))
     first_setter = exploded.groupBy("bit").agg(F.min("seq").alias("_first"))
-    # One row per bit at most, so the table is bounded by the filter size.
-    setters = F.broadcast(first_setter) if bits <= 10_000_000 else first_setter
+    setters = F.broadcast(first_setter) if broadcast_setters else first_setter
     maybe = exploded.join(setters, "bit").groupBy("seq").agg(F.bool_and(F.col("_first") < F.col("seq")).alias("maybe_seen"))
     first_key = arrivals.groupBy("user_id").agg(F.min("seq").alias("_key_first"))
     return (

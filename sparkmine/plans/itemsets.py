@@ -116,7 +116,7 @@ def product_pair_support_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Review baskets hold power users and a hot business, so low supports can make the lattice
 # exponential; the level-wise miner stops with an error once one size exceeds this many sets.
-REVIEW_LATTICE_BUDGET = 2_000_000
+REVIEW_LATTICE_BUDGET = 1_000_000
 
 
 def frequent_business_sets(spark: SparkSession, folder: str, support: int | None = None, method: str = "apriori") -> DataFrame:
