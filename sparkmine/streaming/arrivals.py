@@ -48,9 +48,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_arrival_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming frame of key arrivals from a folder of Parquet files, or from one file."""
+    """A streaming frame of key arrivals from a folder or glob of Parquet files, or from one file."""
     reader = spark.readStream.schema(KEY_ARRIVALS).option("maxFilesPerTrigger", files_per_trigger)
-    if is_directory(spark, path):
+    if any(c in path for c in "*?[{") or is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     # A one-file glob lets the file source watch exactly this file.
