@@ -38,9 +38,14 @@ def filter_baskets(baskets: DataFrame, more_than: int) -> DataFrame:
     return baskets.where(F.size("items") > more_than)
 
 
-def default_support(baskets: DataFrame, fraction: float = 0.01) -> int:
-    """``fraction`` of the basket count, rounded up (at least 1)."""
-    return max(1, math.ceil(baskets.count() * fraction))
+def default_support(baskets: DataFrame, fraction: float = 0.01, floor: int = 4) -> int:
+    """``fraction`` of the basket count, rounded up, and at least ``floor``.
+
+    The floor keeps a small table from making every subset of every basket frequent (a
+    support of 1 turns a 24-item basket into 16 million sets), and keeps the two-pass
+    method's per-chunk threshold above 1.
+    """
+    return max(floor, math.ceil(baskets.count() * fraction))
 
 
 def _explode_items(baskets: DataFrame, group: list[str]) -> DataFrame:
