@@ -202,11 +202,14 @@ def lsh_similar_pairs(
 
 
 def word_shingles(text_col: str = "text", k: int = 3):
-    """Distinct sequences of ``k`` consecutive words of the lower-cased text (words: runs of non-space)."""
-    words = F.array_remove(F.split(F.lower(F.col(text_col)), r"(?U)\s+"), "")
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size(words) - k),
-        lambda i: F.array_join(F.slice(words, i + 1, k), " "),
-    )
-    return F.when(F.size(words) >= k, F.array_distinct(grams))
+    """Distinct sequences of ``k`` consecutive words of the lower-cased text (words: runs of non-space).
 
+    The text is split once; the ``k`` shifted copies of the word array are zipped so each
+    shingle is built from one struct, linear in the text length however long it is.
+    """
+    words = F.array_remove(F.split(F.lower(F.col(text_col)), r"(?U)\s+"), "")
+    length = F.size(words)
+    shifted = [F.slice(words, j + 1, length).alias(f"w{j}") for j in range(k)]
+    zipped = F.filter(F.arrays_zip(*shifted), lambda z: z[f"w{k - 1}"].isNotNull())
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]))
+    return F.when(length >= k, F.array_distinct(grams))

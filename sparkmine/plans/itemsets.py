@@ -122,7 +122,7 @@ REVIEW_LATTICE_BUDGET = 1_000_000
 def frequent_business_sets(spark: SparkSession, folder: str, support: int | None = None, method: str = "apriori") -> DataFrame:
     """Sets of businesses reviewed together by at least ``support`` users."""
     baskets = build_baskets(user_business(spark, folder), ["user_id"], "business_id").select("items").cache()
-    s = support if support is not None else default_support(baskets)
+    s = support if support is not None else default_support(baskets, floor=1)
     return frequent_itemsets(baskets, s, method=method, budget=REVIEW_LATTICE_BUDGET)
 
 
@@ -133,7 +133,7 @@ def frequent_business_sets_job(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_reviewer_sets(spark: SparkSession, folder: str, support: int | None = None, method: str = "apriori") -> DataFrame:
     """Sets of users who reviewed the same businesses, in at least ``support`` businesses."""
     baskets = build_baskets(user_business(spark, folder), ["business_id"], "user_id").select("items").cache()
-    s = support if support is not None else default_support(baskets)
+    s = support if support is not None else default_support(baskets, floor=1)
     return frequent_itemsets(baskets, s, method=method, budget=REVIEW_LATTICE_BUDGET)
 
 
