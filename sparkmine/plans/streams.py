@@ -18,7 +18,7 @@ from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming.arrivals import ArrivalStream, StreamSettings, hourly_stream
 
 BATCH_SIZE = 100
-FM_REFERENCE_MODULUS = 997
+FM_SMALL_MODULUS = 997
 
 _FIRST_DELIVERY_SQL = """
 SELECT * FROM key_arrivals QUALIFY row_number() OVER (PARTITION BY arrival_id ORDER BY arrived_at) = 1
@@ -92,9 +92,11 @@ def distinct_keys_per_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return _distinct_report(arrivals, sk.fm_estimates(sk.fm_registers(arrivals), "geometric"))
 
 
-def fm_reference_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+def fm_median_of_means_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch estimates in the original form: hashes modulo 997, so no estimate exceeds 512,
+    combined as the median of 19 floored means of 20 registers."""
     arrivals = numbered_arrivals(spark, folder).cache()
-    regs = sk.fm_registers(arrivals, modulus=FM_REFERENCE_MODULUS)
+    regs = sk.fm_registers(arrivals, modulus=FM_SMALL_MODULUS)
     return _distinct_report(arrivals, sk.fm_estimates(regs, "median_of_means"))
 
 
