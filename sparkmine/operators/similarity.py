@@ -204,12 +204,11 @@ def lsh_similar_pairs(
 def word_shingles(text_col: str = "text", k: int = 3):
     """Distinct sequences of ``k`` consecutive words of the lower-cased text (words: runs of non-space).
 
-    The text is split once; the ``k`` shifted copies of the word array are zipped so each
-    shingle is built from one struct, linear in the text length however long it is.
+    White-space runs become one space, then a single regular-expression pass finds, at every
+    word start, the ``k`` words beginning there (a look-ahead group) and moves on by one word, so
+    the cost is linear in the text however long it is. Texts of fewer than ``k`` words give null.
     """
-    words = F.array_remove(F.split(F.lower(F.col(text_col)), r"(?U)\s+"), "")
-    length = F.size(words)
-    shifted = [F.slice(words, j + 1, length).alias(f"w{j}") for j in range(k)]
-    zipped = F.filter(F.arrays_zip(*shifted), lambda z: z[f"w{k - 1}"].isNotNull())
-    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"w{j}"] for j in range(k)]))
-    return F.when(length >= k, F.array_distinct(grams))
+    spaced = F.trim(F.regexp_replace(F.lower(F.col(text_col)), r"(?U)\s+", " "))
+    window = " ".join([r"\S+"] * k)
+    grams = F.regexp_extract_all(spaced, F.lit(rf"(?U)(?=({window}))\S+"), 1)
+    return F.when(F.size(grams) > 0, F.array_distinct(grams))
