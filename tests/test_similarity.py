@@ -81,3 +81,18 @@ def test_word_shingles(spark):
     rows = {r.id: r.sh for r in df.select("id", sim.word_shingles("text").alias("sh")).collect()}
     assert rows["r2"] is None
     assert sorted(rows["r1"]) == sorted(["the cat sat", "cat sat on", "sat on the", "on the mat"])
+
+
+def test_long_text_shingles_match_a_plain_split(spark):
+    # Made-up long text with repeated phrases and mixed white space.
+    import random
+
+    rnd = random.Random(3)
+    vocab = ["Alpha", "beta", "GAMMA", "delta", "épée", "ｆｕｌｌ", "x"]
+    words = [rnd.choice(vocab) for _ in range(5000)]
+    text = "".join(w + rnd.choice([" ", "  ", "\n", "\t", "　"]) for w in words)
+    low = text.lower().split()
+    want = sorted({" ".join(low[i:i + 3]) for i in range(len(low) - 2)})
+    df = spark.createDataFrame([("r", text)], "id string, text string")
+    got = df.select(sim.word_shingles("text").alias("sh")).first().sh
+    assert sorted(got) == want

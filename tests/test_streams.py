@@ -109,3 +109,24 @@ def test_stream_matches_batch_across_restart(spark):
     want_snaps = sk.reservoir_snapshots(static).select("seqnum", *[f"slot_{s}" for s in sk.SNAPSHOT_SLOTS])
     got_snaps = job.reservoir_snapshots().select("seqnum", *[f"slot_{s}" for s in sk.SNAPSHOT_SLOTS])
     assert sorted(got_snaps.collect()) == sorted(want_snaps.collect())
+
+
+def test_small_modulus_caps_the_estimate(spark):
+    # Made-up keys: 3,000 distinct keys in one batch; with hashes modulo 997 no register can
+    # exceed 2^9, so the median-of-means estimate stays at or below 512.
+    df = spark.range(3000).select(
+        (F.col("id") + 1).alias("seq"), F.lit(0).cast("long").alias("batch"), F.format_string("key%d", "id").alias("user_id")
+    )
+    est = sk.fm_estimates(sk.fm_registers(df, modulus=997), "median_of_means").first().estimate
+    assert 0 < est <= 512
+
+
+def test_duplicates_leave_the_distinct_estimate_unchanged(spark):
+    keys = spark.range(400).select(F.format_string("u%d", "id").alias("user_id"))
+    once = keys.select((F.monotonically_increasing_id() + 1).alias("seq"), F.lit(0).cast("long").alias("batch"), "user_id")
+    twice = keys.unionByName(keys).select(
+        (F.monotonically_increasing_id() + 1).alias("seq"), F.lit(0).cast("long").alias("batch"), "user_id"
+    )
+    a = sk.fm_estimates(sk.fm_registers(once)).first().estimate
+    b = sk.fm_estimates(sk.fm_registers(twice)).first().estimate
+    assert a == pytest.approx(b)
