@@ -5,13 +5,14 @@ two lowest bits of each minimum, packed in eight longs, estimate a candidate pai
 the bit matches that chance gives taken off; the pairs left are confirmed on their full sets.
 
 Documents with equal sets are one class and enter once. Members of a band's bucket are first compared
-with the bucket's smallest member only, which joins large groups of near copies in linear work; after
-that, only members that are still in different components are compared with each other.
+with a few of them only, its pivots, which joins large groups of near copies in linear work; after that,
+only members that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ BANDS = MINIMA // BAND_ROWS
 PLANES = 2
 #: An estimate this far below the threshold is about five standard deviations off.
 MARGIN = 0.17
+#: Members that all others of a bucket are compared with at first.
+PIVOTS = 4
+#: Buckets of more members are compared block by block inside tasks, without a row for each pair.
+SMALL_BUCKET, BLOCK = 32, 256
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, bands array<long>"
 
@@ -123,6 +128,45 @@ def _confirm(shingle_words: int, percent: int):
     return confirm
 
 
+def _confirm_blocks(shingle_words: int, percent: int):
+    """Links between members of two blocks of one bucket, for pairs whose first shared bucket it is."""
+
+    def confirm(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bucket, i, j = key
+        hasher, sets = tx.WordHasher(), []
+        for part in tx.chunks(pa.array(rows.text, pa.string())):
+            words, hashes = hasher(part)
+            found, offsets = tx.shingles(hashes, words.offsets, shingle_words)
+            sets += [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+        ids, groups, block = (rows[c].to_numpy() for c in ("doc_id", "component_id", "block"))
+        bits, bands, sizes = np.stack(rows.bits).view(np.uint64), np.stack(rows.bands), np.array([len(x) for x in sets])
+        band = int(np.flatnonzero(bands[0] == bucket)[0])
+        half, links = bits.shape[1] // PLANES, []
+        others = np.flatnonzero(block == j)
+        for x in np.flatnonzero(block == i):
+            near = others[(groups[others] != groups[x]) & ((i != j) | (ids[others] > ids[x]))]
+            near = near[100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x])]
+            unlike = bits[near] ^ bits[x]
+            equal = 1 - np.bitwise_count(unlike[:, :half] | unlike[:, half:]).sum(1) / MINIMA
+            near = near[(equal - 2.0**-PLANES) / (1 - 2.0**-PLANES) >= percent / 100 - MARGIN]
+            near = near[~(bands[near, :band] == bands[x, :band]).any(1)]
+            for y in near:
+                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+                    links.append((ids[x], ids[y]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return confirm
+
+
+def _large_bucket_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links across components within large buckets, each pair of whose blocks is a task's work."""
+    blocks = F.ceil(F.col("members") / BLOCK)
+    rows = placed.withColumn("block", F.pmod(F.xxhash64("doc_id", "bucket"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.join(texts.dropDuplicates(["doc_id"]), "doc_id").withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    return rows.groupBy("bucket", "i", "j").applyInPandas(_confirm_blocks(shingle_words, percent), "a long, b long")
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The candidate ``pairs`` (a, b) whose full sets are similar enough."""
     if "estimate" not in pairs.columns:
@@ -151,18 +195,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
     sketches_of_firsts = full.select("doc_id", "n_shingles", "bits", "bands").join(firsts, "doc_id", "left_semi")
     rows = sketches_of_firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("top")).where("lead < top")
-    rows = cut_lineage(rows.join(shared.select("bucket", "lead"), "bucket"))
+    order = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(PIVOTS)]
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.array_distinct(F.array(*order)).alias("pivots"))
+    rows = cut_lineage(rows.join(shared.where("members > 1").select("bucket", "members", "pivots"), "bucket"))
     texts = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
 
-    first_pairs = rows.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+    first_pairs = rows.select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id <> pivot")
+    first_pairs = first_pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
     links = cut_lineage(_links(first_pairs, full, texts, shingle_words, percent))
     found = components(links)
     # Buckets whose members are still apart: compare those members across components.
     placed = rows.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = placed.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "members")
     apart = placed.groupBy("bucket").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
-    placed = placed.join(apart.select("bucket"), "bucket", "left_semi").join(full.select("doc_id", "n_shingles", "bits"), "doc_id")
+    placed = cut_lineage(placed.join(apart.select("bucket"), "bucket", "left_semi"))
+    large = placed.where(F.col("members") > SMALL_BUCKET).join(full.select("doc_id", "bits", "bands"), "doc_id")
+    more = _large_bucket_links(large, texts, shingle_words, percent)
+    placed = placed.where(F.col("members") <= SMALL_BUCKET).drop("members").join(full.select("doc_id", "n_shingles", "bits"), "doc_id")
     left, right = (placed.toDF(*(c if c == "bucket" else f"{c}_{side}" for c in ("id", "bucket", "component", "n", "bits"))) for side in "ab")
     pairs = left.join(right, "bucket").where(
         (F.col("id_a") < F.col("id_b"))
@@ -171,7 +220,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN)
     )
     pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti").withColumn("estimate", F.lit(True))
-    more = _links(pairs, full, texts, shingle_words, percent)
+    more = more.union(_links(pairs, full, texts, shingle_words, percent))
     same = members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).where("a < b")
     groups = components(links.union(more).union(same))
     out = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -1,6 +1,7 @@
 import random
 import re
 
+from sparkmine.llm import near_duplicates
 from sparkmine.llm.near_duplicates import near_duplicate_groups
 
 ALPHABET = [f"w{i}" for i in range(400)]
@@ -54,6 +55,21 @@ def test_groups_equal_brute_force(spark):
         assert {tuple(r) for r in near_duplicate_groups(frame).collect()} == brute_force(rows)
 
 
+def test_a_large_bucket_loses_no_link(spark, monkeypatch):
+    """Made-up copies of one text with edits, so that many pairs lie close to the threshold."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(3)
+    text, rows = rng.choices(ALPHABET, k=150), []
+    for i in range(70):
+        words = list(text)
+        for at in rng.sample(range(150), rng.choice([2, 3, 4])):
+            words[at] = rng.choice(ALPHABET)
+        rows.append((i, " ".join(words)))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == brute_force(rows)
+
+
 def test_empty_table_and_clashing_columns(spark):
     names = "doc_id long, text string, a int, b int, bucket int, component_id int, n_shingles int"
     assert near_duplicate_groups(spark.createDataFrame([], names)).collect() == []
