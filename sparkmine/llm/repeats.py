@@ -5,7 +5,8 @@ window over it has an earlier copy. Comparing all windows of a corpus would move
 neighbouring windows travel together: every window picks an anchor inside itself by its content alone, and
 the windows in a row that share an anchor form one segment. Equal windows pick equal anchors, so only
 segments whose anchor occurs again matter. Of those, segments that are equal as a whole are settled by their
-first occurrence, and only the different ones around the same anchor are opened up, window by window.
+first occurrence, and only the different ones around the same anchor are opened up: first into blocks of a few
+windows, anchored at the units that all of them cover, and what is still undecided into single windows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm import text as tx
-from sparkmine.session import cut_lineage
+from sparkmine.llm.storage import stored
+
+
+SEGMENT = ["anchor", "content", "doc_id", "at", "windows", "pivot"]
+SEGMENT_TYPES = "anchor long, content long, doc_id long, at int, windows int, pivot int"
 
 
 class Units:
@@ -64,51 +69,73 @@ def _segments(units: Units):
                         batch.column("doc_id")[part.first : part.last].take(pa.array(text)),
                         pa.array((begin - offsets[text]).astype(np.int32)),
                         pa.array(windows.astype(np.int32)),
+                        pa.array((start[begin] - offsets[text]).astype(np.int32)),
                     ],
-                    ["anchor", "content", "doc_id", "at", "windows"],
+                    SEGMENT,
                 )
 
     return segments
 
 
-def _windows(units: Units):
-    def windows(batches):
-        hashers = [tx.RunHasher(b) for b in tx.BASES]
+def _blocks(units: Units, size: int):
+    """Open the wanted segments of each text into blocks of up to ``size`` windows.
+
+    A block holds the windows that start in the same ``size`` places before the pivot, the unit that their
+    segment is anchored at. Its own anchor are the units that any windows in all these places share.
+    """
+
+    def blocks(batches):
+        hasher, other = tx.RunHasher(), tx.RunHasher(tx.BASES[1])
         for batch in batches:
             wanted = batch.column("wanted")
             for part in tx.chunks(batch.column("text")):
                 values, offsets = units.cut(part)
                 lists = wanted[part.first : part.last]
                 flat, owner = lists.flatten(), tx.owners(np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]))
-                at, n = flat.field("at").to_numpy(), flat.field("windows").to_numpy()
+                at, n, pivot = (flat.field(c).to_numpy().astype(np.int64) for c in ("at", "windows", "pivot"))
                 place = np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                text = np.repeat(owner, n)
-                begin = place + offsets[text]
-                found = [h.runs(h.sums(values), begin, begin + units.window) for h in hashers]
+                segment, pivot = np.repeat(np.arange(len(n)), n), np.repeat(pivot, n)
+                block = (pivot - place) // size
+                head = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (segment[1:] != segment[:-1])])) if len(place) else np.zeros(0, int)
+                windows, text = np.diff(np.append(head, len(place))), owner[segment[head]]
+                begin, low = place[head] + offsets[text], pivot[head] - block[head] * size + offsets[text]
+                sums = hasher.sums(values)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(tx.signed(f)) for f in found), batch.column("doc_id")[part.first : part.last].take(pa.array(text)), pa.array(place.astype(np.int32))],
-                    ["a", "b", "doc_id", "at"],
+                    [
+                        pa.array(tx.signed(other.runs(other.sums(values), low, low - size + 1 + units.window))),
+                        pa.array(tx.signed(hasher.runs(sums, begin, begin + windows + units.window - 1))),
+                        batch.column("doc_id")[part.first : part.last].take(pa.array(text)),
+                        pa.array(place[head].astype(np.int32)),
+                        pa.array(windows.astype(np.int32)),
+                        pa.array(pivot[head].astype(np.int32)),
+                    ],
+                    SEGMENT,
                 )
 
-    return windows
+    return blocks
 
 
-def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
-    """(doc_id, at, windows): runs of windows that have an earlier copy, by the unit they start at."""
+def _settle(segments: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Segments that are copies of earlier ones, and those to open: first ones whose anchor has others too."""
     place = F.struct("doc_id", "at")
-    segments = texts.mapInArrow(_segments(units), "anchor long, content long, doc_id long, at int, windows int")
     again = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = cut_lineage(segments.join(again, "anchor"))
+    segments = stored(segments.join(again, "anchor"), name)
     firsts = segments.groupBy("anchor", "content").agg(F.min(place).alias("first"))
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    copies = segments.join(firsts, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "at", "windows")
-    opened = segments.join(mixed, "anchor", "left_semi").join(firsts, ["anchor", "content"]).where(place == F.col("first"))
-    wanted = opened.groupBy("doc_id").agg(F.collect_set(F.struct("at", "windows")).alias("wanted"))
-    single = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_windows(units), "a long, b long, doc_id long, at int")
-    single = cut_lineage(single)
-    earliest = single.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    single = single.join(earliest, ["a", "b"]).where(place > F.col("first")).select("doc_id", "at", F.lit(1).alias("windows"))
-    return copies.union(single)
+    segments = segments.join(firsts, ["anchor", "content"])
+    copies = segments.where(place > F.col("first")).select("doc_id", "at", "windows")
+    return copies, segments.where(place == F.col("first")).join(mixed, "anchor", "left_semi")
+
+
+def repeated_windows(texts: DataFrame, units: Units) -> DataFrame:
+    """(doc_id, at, windows): runs of windows that have an earlier copy, by the unit they start at."""
+    copies, rest = _settle(texts.mapInArrow(_segments(units), SEGMENT_TYPES), "segments")
+    for size in (max(2, units.window // 12), 1):
+        wanted = rest.groupBy("doc_id").agg(F.collect_set(F.struct("at", "windows", "pivot")).alias("wanted"))
+        opened = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_blocks(units, size), SEGMENT_TYPES)
+        found, rest = _settle(opened, f"blocks-of-{size}")
+        copies = copies.union(found)
+    return copies
 
 
 def _removal(units: Units, finish, carried: list[str], names: list[str]):
