@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.session import cut_lineage
+from sparkmine.llm.storage import stored
+
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     is two joins on a per-vertex minimum, so a vertex with many links is never gathered in one row.
     """
     links = links.where("a <> b").select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).distinct()
-    links = cut_lineage(links)
+    links = stored(links)
     before = None
     while True:
         both = links.union(links.select("hi", "lo")).toDF("v", "u")
@@ -25,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         large = large.where("lo <> hi").distinct()
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").select("m", F.explode(F.array("lo", "hi")).alias("x"))
-        links = cut_lineage(small.where("m <> x").select(F.col("m").alias("lo"), F.col("x").alias("hi")).distinct())
+        links = stored(small.where("m <> x").select(F.col("m").alias("lo"), F.col("x").alias("hi")).distinct())
         now = links.agg(F.count("*"), F.sum(F.hash("lo", "hi").cast("long"))).first()
         if now == before:
             break

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.text import WORD
-from sparkmine.session import cut_lineage
+from sparkmine.llm.storage import stored
 
 GRID = 32
 PASSES = 5
@@ -82,10 +82,10 @@ def mix_sources(documents: DataFrame, min_entropy: float = 0.97, max_repeats: fl
     blocks = ceil(max(1, documents.count()) / BLOCK_DOCUMENTS)
     docs = docs.withColumn("block", F.pmod("draw", F.lit(blocks)))
     tokens = token_count(F.col("row.text"))
-    sums = cut_lineage(docs.groupBy("source", "block").agg(F.sum(tokens).alias("tokens")).where("tokens > 0"))
+    sums = stored(docs.groupBy("source", "block").agg(F.sum(tokens).alias("tokens")).where("tokens > 0"))
     sources = sums.groupBy("source").agg(F.sum("tokens").alias("all_tokens"))
     total = sums.agg(F.sum("tokens")).first()[0] or 1
-    sources = cut_lineage(sources.withColumn("share", F.col("all_tokens") / total))
+    sources = stored(sources.withColumn("share", F.col("all_tokens") / total))
     exponent = temperature(sources, min_entropy, max_repeats, budget)
     raised = F.exp(exponent * F.log("share"))
     scale = sources.agg(F.sum(raised)).first()[0] or 1.0
@@ -94,7 +94,7 @@ def mix_sources(documents: DataFrame, min_entropy: float = 0.97, max_repeats: fl
     last = F.col("quota") - F.col("whole") * F.col("all_tokens")
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.col("whole") + 1, "block"), "block")
     plan = sums.join(sources, "source").withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
-    plan = cut_lineage(plan.select("source", "block", "weight", "whole", (last - F.col("before")).alias("left"), "tokens"))
+    plan = stored(plan.select("source", "block", "weight", "whole", (last - F.col("before")).alias("left"), "tokens"))
     # A block is drawn in full or not at all, except for the one in which a source's share ends.
     drawn = docs.join(plan.where("left <= 0 or left >= tokens"), ["source", "block"])
     drawn = drawn.withColumn("times", F.col("whole") + F.when(F.col("left") > 0, 1).otherwise(0))

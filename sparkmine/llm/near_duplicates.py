@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import text as tx
 from sparkmine.llm.links import components
-from sparkmine.session import cut_lineage
+from sparkmine.llm.storage import stored
 
 MINIMA = 256
 BAND_ROWS = 5
@@ -188,27 +188,27 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     A pair at the threshold is missed with a probability of about two in a million.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    sketches = cut_lineage(minhash_sketches(texts, shingle_words))
+    sketches = stored(minhash_sketches(texts, shingle_words))
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    members = cut_lineage(full.select("doc_id", "set_a", "set_b", "n_shingles").join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first_id"))
+    members = stored(full.select("doc_id", "set_a", "set_b", "n_shingles").join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "first_id"))
     firsts = members.where("doc_id = first_id").select("doc_id").distinct()
     sketches_of_firsts = full.select("doc_id", "n_shingles", "bits", "bands").join(firsts, "doc_id", "left_semi")
     rows = sketches_of_firsts.select("doc_id", F.explode("bands").alias("bucket"))
     order = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(PIVOTS)]
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.array_distinct(F.array(*order)).alias("pivots"))
-    rows = cut_lineage(rows.join(shared.where("members > 1").select("bucket", "members", "pivots"), "bucket"))
+    rows = stored(rows.join(shared.where("members > 1").select("bucket", "members", "pivots"), "bucket"))
     texts = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
 
     first_pairs = rows.select("doc_id", F.explode("pivots").alias("pivot")).where("doc_id <> pivot")
     first_pairs = first_pairs.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
-    links = cut_lineage(_links(first_pairs, full, texts, shingle_words, percent))
+    links = stored(_links(first_pairs, full, texts, shingle_words, percent))
     found = components(links)
     # Buckets whose members are still apart: compare those members across components.
     placed = rows.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "members")
     apart = placed.groupBy("bucket").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
-    placed = cut_lineage(placed.join(apart.select("bucket"), "bucket", "left_semi"))
+    placed = stored(placed.join(apart.select("bucket"), "bucket", "left_semi"))
     large = placed.where(F.col("members") > SMALL_BUCKET).join(full.select("doc_id", "bits", "bands"), "doc_id")
     more = _large_bucket_links(large, texts, shingle_words, percent)
     placed = placed.where(F.col("members") <= SMALL_BUCKET).drop("members").join(full.select("doc_id", "n_shingles", "bits"), "doc_id")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm import text as tx
-from sparkmine.session import cut_lineage
+from sparkmine.llm.storage import stored
 
 #: Symbols are 0 before a text, its bytes plus 1, and END after it.
 LENGTH, BITS, END = 7, 9, 257
@@ -190,7 +190,7 @@ class Scorer:
 
 def train(texts: DataFrame, min_share: float = MIN_SHARE) -> dict[str, list[np.ndarray]] | None:
     """The trie of all ``texts``, or None if there are none."""
-    longest = cut_lineage(counts(texts, _list_grams))
+    longest = stored(counts(texts, _list_grams))
     least = (longest.agg(F.sum("n")).first()[0] or 0) * min_share
     grams = []
     for length in range(1, LENGTH + 1):
@@ -268,7 +268,7 @@ def score_documents(documents: DataFrame, held_out: Column, min_share: float = M
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     learn = rows.where(~held_out)
     model = spark.sparkContext.broadcast(train(learn, min_share))
-    words = cut_lineage(counts(learn, _list_words))
+    words = stored(counts(learn, _list_words))
     texts = learn.count()
     n, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, types = n + texts, types + (texts > 0)
