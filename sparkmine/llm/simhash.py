@@ -14,7 +14,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.text import WORD, lower_ascii
 from sparkmine.session import shuffle_partitions
 
 BITS = 64
@@ -28,7 +27,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
 
     Null texts and texts without words get the fingerprint 0. Words are compared without case.
     """
-    words = F.explode_outer(F.regexp_extract_all(lower_ascii(F.col(text)), F.lit(f"({WORD})"), F.lit(1)))
+    spaced = F.translate(F.lower(text), "\t\n\v\f\r", " " * 5)
+    words = F.explode_outer(F.split(spaced, " "))
     rows = texts.select(*keys, words.alias("_word"))
     rows = rows.select(
         *keys,
