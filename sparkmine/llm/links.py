@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sparkmine.llm.storage import stored
 
 
-
 def components(links: DataFrame) -> DataFrame:
     """(id, component_id) for every end of ``links`` (columns a, b); a component has its smallest id.
 
