@@ -159,11 +159,20 @@ def _confirm_blocks(shingle_words: int, percent: int):
     return confirm
 
 
-def _large_bucket_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links across components within large buckets, each pair of whose blocks is a task's work."""
-    blocks = F.ceil(F.col("members") / BLOCK)
-    rows = placed.withColumn("block", F.pmod(F.xxhash64("doc_id", "bucket"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    rows = rows.join(texts.dropDuplicates(["doc_id"]), "doc_id").withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+def _large_bucket_links(placed: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links across components within large buckets, each pair of whose blocks is a task's work.
+
+    Blocks of a bucket's largest component have negative numbers and meet only those of the other members.
+    """
+    sizes = placed.groupBy("bucket", "component_id").agg(F.count("*").alias("n")).groupBy("bucket")
+    sizes = sizes.agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    sizes = sizes.select("bucket", "main", F.ceil(F.col("most") / BLOCK).alias("inner"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outer"))
+    contents = sketches.select("doc_id", "bits", "bands").join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = placed.join(sizes, "bucket").join(contents.join(texts.dropDuplicates(["doc_id"]), "doc_id"), "doc_id")
+    main, spread = F.col("component_id") == F.col("main"), F.xxhash64("doc_id", "bucket")
+    rows = rows.withColumn("block", F.when(main, F.pmod(spread, "inner") - F.col("inner")).otherwise(F.pmod(spread, "outer")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.when(main, F.lit(0).cast("long")).otherwise(-F.col("inner")), F.col("outer") - 1)))
+    rows = rows.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     return rows.groupBy("bucket", "i", "j").applyInPandas(_confirm_blocks(shingle_words, percent), "a long, b long")
 
 
@@ -209,8 +218,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     placed = placed.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "members")
     apart = placed.groupBy("bucket").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
     placed = stored(placed.join(apart.select("bucket"), "bucket", "left_semi"))
-    large = placed.where(F.col("members") > SMALL_BUCKET).join(full.select("doc_id", "bits", "bands"), "doc_id")
-    more = _large_bucket_links(large, texts, shingle_words, percent)
+    more = _large_bucket_links(placed.where(F.col("members") > SMALL_BUCKET), full, texts, shingle_words, percent)
     placed = placed.where(F.col("members") <= SMALL_BUCKET).drop("members").join(full.select("doc_id", "n_shingles", "bits"), "doc_id")
     left, right = (placed.toDF(*(c if c == "bucket" else f"{c}_{side}" for c in ("id", "bucket", "component", "n", "bits"))) for side in "ab")
     pairs = left.join(right, "bucket").where(
