@@ -8,8 +8,9 @@ are neither lost nor repeated.
 
 Numbering keeps the earliest delivery per arrival_id: arrival ids seen in earlier micro-batches
 are removed with an anti-join against the stored id table, and the new rows are numbered after
-the running total of earlier micro-batches. Arrivals must come in arrived_at order across
-micro-batches, as a live stream does.
+the running total of earlier micro-batches. Files found together form one micro-batch, so a stored
+table is numbered alike however it is cut into files. Files that come later must hold later
+arrivals, as a live stream's do.
 
 State kept in tables next to the outputs:
 
@@ -47,9 +48,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def read_arrival_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming frame of key arrivals from a folder or glob of Parquet files, or from one file."""
-    reader = spark.readStream.schema(KEY_ARRIVALS).option("maxFilesPerTrigger", files_per_trigger)
+def read_arrival_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming frame of key arrivals from a folder or glob of Parquet files, or from one file.
+
+    A micro-batch takes all files found, or ``files_per_trigger`` of them, oldest first.
+    """
+    reader = spark.readStream.schema(KEY_ARRIVALS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if any(c in path for c in "*?[{") or is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -94,7 +100,7 @@ class ArrivalStream:
     def table(self, name: str) -> str:
         return f"{self.state}/{name}"
 
-    def run(self, source: str, files_per_trigger: int = 1, until_done: bool = True):
+    def run(self, source: str, files_per_trigger: int | None = None, until_done: bool = True):
         """Process everything available in ``source`` (a restartable, exactly-once run)."""
         stream = read_arrival_stream(self.spark, source, files_per_trigger)
         query = (
@@ -206,7 +212,7 @@ class ArrivalStream:
         return snaps.drop("micro").join(best, ["batch", "seqnum"]).dropDuplicates(["batch"])
 
 
-def hourly_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> DataFrame:
+def hourly_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per event hour: arrivals, distinct keys and null keys, updated as late arrivals come.
 
     Re-deliveries are dropped by the state store's deduplication on arrival_id (checkpointed,

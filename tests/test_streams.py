@@ -111,6 +111,20 @@ def test_stream_matches_batch_across_restart(spark):
     assert sorted(got_snaps.collect()) == sorted(want_snaps.collect())
 
 
+def test_numbering_does_not_depend_on_the_files(spark):
+    # Every file holds arrivals of the whole period, and re-deliveries lie apart from the first delivery.
+    rows = arrivals_rows(300)
+    random.Random(3).shuffle(rows)
+    src = tempfile.mkdtemp(prefix="arrivals-mixed-")
+    for p in range(3):
+        spark.createDataFrame(rows[p::3], SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{p}"))
+    job = ArrivalStream(spark, tempfile.mkdtemp(prefix="arrivals-state-"), StreamSettings(batch_size=100, bloom_expected=300))
+    job.run(src + "/*")
+    cols = ["seq", "batch", "arrival_id", "user_id", "arrived_at"]
+    want = sk.number_arrivals(spark.createDataFrame(rows, SCHEMA), 100).select(*cols)
+    assert sorted(job.arrivals().select(*cols).collect()) == sorted(want.collect())
+
+
 def test_small_modulus_caps_the_estimate(spark):
     # Made-up keys: 3,000 distinct keys in one batch; with hashes modulo 997 no register can
     # exceed 2^9, so the median-of-means estimate stays at or below 512.
