@@ -16,11 +16,13 @@ Each level is checkpointed so plans stay short however deep the lattice goes.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.session import cut_lineage
+from sparkmine.operators.indexing import dense_index
+from sparkmine.session import cut_lineage, written
 
 
 def build_baskets(pairs: DataFrame, keys: list[str], item: str) -> DataFrame:
@@ -56,17 +58,12 @@ def _with_basket_key(baskets: DataFrame, keys: list[str]) -> DataFrame:
     return baskets.withColumn("_basket", F.xxhash64(*keys)) if keys else baskets
 
 
-class LatticeTooLarge(RuntimeError):
-    """The frequent sets of one size exceed the budget; the support is too low for the data."""
-
-
 def _levelwise(
     rows: DataFrame,
     group: list[str],
     keep_first: DataFrame,
     keep_next,
     max_size: int | None,
-    budget: int | None = None,
 ) -> DataFrame:
     """Shared level-wise extension.
 
@@ -91,11 +88,8 @@ def _levelwise(
         k += 1
         counted = extended.groupBy(*group, "items").agg(F.count(F.lit(1)).alias("support"))
         level = cut_lineage(keep_next(counted, k))
-        size = level.count()
-        if size == 0:
+        if level.isEmpty():
             break
-        if budget is not None and size > budget:
-            raise LatticeTooLarge(f"{size} frequent sets of size {k} exceed the budget of {budget}; raise the support")
         found.append(level)
         occurrences = extended.join(level.select(*group, "items"), group + ["items"], "left_semi")
     out = found[0]
@@ -104,12 +98,8 @@ def _levelwise(
     return out
 
 
-def apriori(baskets: DataFrame, support: int, max_size: int | None = None, budget: int | None = None) -> DataFrame:
-    """All itemsets in at least ``support`` baskets: items, size, support.
-
-    ``budget`` bounds the sets of any one size: when a level exceeds it the job stops with
-    :class:`LatticeTooLarge` instead of running for an exponential time.
-    """
+def apriori(baskets: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
+    """All itemsets in at least ``support`` baskets: items, size, support."""
     keyed = baskets.withColumn("_basket", F.monotonically_increasing_id())
     rows = _explode_items(keyed, [])
     singles = rows.groupBy(F.array("item").alias("items")).agg(F.count(F.lit(1)).alias("support"))
@@ -119,7 +109,7 @@ def apriori(baskets: DataFrame, support: int, max_size: int | None = None, budge
     def keep(counted: DataFrame, k: int) -> DataFrame:
         return counted.where(F.col("support") >= support)
 
-    found = _levelwise(rows, [], singles, keep, max_size, budget)
+    found = _levelwise(rows, [], singles, keep, max_size)
     return found.select("items", F.size("items").alias("size"), F.col("support").cast("bigint"))
 
 
@@ -202,27 +192,68 @@ def fpgrowth(baskets: DataFrame, support: int) -> DataFrame:
     ).where(F.col("support") >= support)
 
 
-def frequent_itemsets(
-    baskets: DataFrame, support: int, method: str = "fpgrowth", chunks: int = 2, budget: int | None = None
-) -> DataFrame:
-    """All sets of any size in at least ``support`` baskets: items, size, support.
-
-    With a ``budget`` the level-wise method is used so the lattice size can be checked per level.
-    """
-    if method == "fpgrowth" and budget is None:
+def frequent_itemsets(baskets: DataFrame, support: int, method: str = "fpgrowth", chunks: int = 2) -> DataFrame:
+    """All sets of any size in at least ``support`` baskets: items, size, support."""
+    if method == "fpgrowth":
         return fpgrowth(baskets, support)
-    if method in ("apriori", "fpgrowth"):
-        return apriori(baskets, support, budget=budget)
+    if method == "apriori":
+        return apriori(baskets, support)
     if method == "son":
         candidates = son_candidates(baskets, support, chunks=chunks)
         return itemset_support(baskets, candidates).where(F.col("support") >= support)
     raise ValueError(f"unknown method {method!r}")
 
 
+#: Copies of each basket that its sets are dealt over, so one large basket isn't one task's work.
+BASKET_COPIES = 8
+
+
+def closed_itemsets(baskets: DataFrame, support: int) -> DataFrame:
+    """Itemsets in at least ``support`` baskets that no larger set matches in support: items, size, support.
+
+    Every frequent set follows from these, also where the frequent sets are too many to list. A round
+    counts the items in each candidate's baskets. Those in all of them close the candidate; a later item
+    in enough of them gives a candidate of the next round. A candidate whose closure adds an item before
+    the one that extended it is reached from another set too and is dropped, so each set is found once.
+    """
+    numbered = written(baskets.select("items").withColumn("basket", F.monotonically_increasing_id()))
+    rows = numbered.select("basket", F.explode(F.array_distinct("items")).alias("name"))
+    frequent = rows.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= support)
+    names = written(dense_index(frequent, ["name"], index_col="item"))
+    rows = rows.join(names, "name").select("basket", "item")
+    held = rows.groupBy("basket").agg(F.collect_list("item").alias("held"))
+    held = written(held.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(BASKET_COPIES - 1)))))
+
+    sets = names.select(F.col("item").alias("id"), F.col("item").alias("last"), F.lit(0).alias("before"), "n")
+    occurrences = rows.withColumnRenamed("item", "id")
+    found = []
+    while True:
+        if sets.isEmpty():
+            break
+        occurrences = written(occurrences)
+        dealt = occurrences.withColumn("copy", F.pmod("id", F.lit(BASKET_COPIES)).cast("int"))
+        inside = dealt.join(held, ["basket", "copy"]).select("id", "basket", F.explode("held").alias("item"))
+        counts = inside.groupBy("id", "item").agg(F.count("*").alias("together")).where(F.col("together") >= support)
+        counts = written(counts.join(sets, "id"))
+        closed = counts.where("together = n").groupBy("id", "last", "before", "n").agg(F.sort_array(F.collect_list("item")).alias("set"))
+        closed = written(closed.where(F.size(F.filter("set", lambda x: x < F.col("last"))) == F.col("before")))
+        found.append(closed.select("set", "n"))
+        longer = counts.where("together < n and item > last").select("id", "item", "together").join(closed.select("id", "set"), "id")
+        before = F.size(F.filter("set", lambda x: x < F.col("item")))
+        longer = longer.select(F.col("id").alias("parent"), "item", before.alias("before"), F.col("together").alias("n"))
+        longer = written(longer.withColumn("next", F.monotonically_increasing_id()))
+        sets = longer.select(F.col("next").alias("id"), F.col("item").alias("last"), "before", "n")
+        steps = longer.select(F.col("parent").alias("id"), "item", "next")
+        occurrences = inside.join(steps, ["id", "item"]).select("basket", F.col("next").alias("id"))
+    if not found:
+        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, support long")
+    named = reduce(DataFrame.unionByName, found).select("set", "n", F.explode("set").alias("item")).join(names.select("item", "name"), "item")
+    named = named.groupBy("set", "n").agg(F.sort_array(F.collect_list("name")).alias("items"))
+    return named.select("items", F.size("items").alias("size"), F.col("n").alias("support"))
+
+
 def itemset_report(frequent: DataFrame) -> DataFrame:
     """Number the sets from 1 by size, then by items compared element-wise as text."""
-    from sparkmine.operators.indexing import dense_index
-
     ranked = dense_index(frequent, ["size", "items"], index_col="position", start=1)
     return ranked.select(
         "position", F.col("size").cast("int"), "items", F.array_join("items", ",").alias("itemset"), "support"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.itemsets import (
     build_baskets,
+    closed_itemsets,
     default_support,
     filter_baskets,
     frequent_itemsets,
@@ -114,28 +115,21 @@ def product_pair_support_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Review baskets hold power users and a hot business, so low supports can make the lattice
-# exponential; the level-wise miner stops with an error once one size exceeds this many sets.
-REVIEW_LATTICE_BUDGET = 1_000_000
+def closed_review_sets(spark: SparkSession, folder: str, basket: str, item: str, support: int | None = None) -> DataFrame:
+    """Closed sets of ``item`` ids in at least ``support`` baskets (default 1% of them, rounded up).
 
+    A power user or a hot business can make every subset of dozens of ids frequent, so the closed sets
+    are listed: each frequent set has the support of the best supported closed set that contains it.
+    """
+    baskets = build_baskets(user_business(spark, folder), [basket], item).select("items").cache()
+    return closed_itemsets(baskets, support if support is not None else default_support(baskets, floor=1))
 
-def frequent_business_sets(spark: SparkSession, folder: str, support: int | None = None, method: str = "apriori") -> DataFrame:
-    """Sets of businesses reviewed together by at least ``support`` users."""
-    baskets = build_baskets(user_business(spark, folder), ["user_id"], "business_id").select("items").cache()
-    s = support if support is not None else default_support(baskets, floor=1)
-    return frequent_itemsets(baskets, s, method=method, budget=REVIEW_LATTICE_BUDGET)
 
+def closed_business_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed sets of businesses reviewed together by enough users."""
+    return closed_review_sets(spark, folder, "user_id", "business_id")
 
-def frequent_business_sets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return frequent_business_sets(spark, folder)
 
-
-def frequent_reviewer_sets(spark: SparkSession, folder: str, support: int | None = None, method: str = "apriori") -> DataFrame:
-    """Sets of users who reviewed the same businesses, in at least ``support`` businesses."""
-    baskets = build_baskets(user_business(spark, folder), ["business_id"], "user_id").select("items").cache()
-    s = support if support is not None else default_support(baskets, floor=1)
-    return frequent_itemsets(baskets, s, method=method, budget=REVIEW_LATTICE_BUDGET)
-
-
-def frequent_reviewer_sets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return frequent_reviewer_sets(spark, folder)
+def closed_reviewer_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed sets of users who reviewed enough businesses in common."""
+    return closed_review_sets(spark, folder, "business_id", "user_id")

@@ -63,5 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str = "rows") -> DataFrame:
+    """``df`` written to a new Parquet table under the checkpoint root and read back.
+
+    Unlike a checkpoint, the result carries no constraints of the plan behind it. In long loops these
+    multiply with every join until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

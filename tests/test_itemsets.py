@@ -4,12 +4,10 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkmine.operators.itemsets import (
-    LatticeTooLarge,
-    apriori,
     build_baskets,
+    closed_itemsets,
     filter_baskets,
     frequent_itemsets,
     itemset_report,
@@ -82,9 +80,28 @@ def test_report_positions(spark):
     assert [r["position"] for r in report] == [1, 2, 3, 4, 5, 6]
 
 
-def test_budget_stops_exploding_lattice(spark):
-    # Ten identical baskets of twelve items: every one of the 4,095 subsets is frequent.
-    df = baskets_df(spark, [[f"i{j:02d}" for j in range(12)]] * 10)
-    with pytest.raises(LatticeTooLarge):
-        apriori(df, 2, budget=100).count()
-    assert apriori(df.where(F.lit(True)), 2, max_size=2).count() == 12 + 66
+def brute_closed(baskets, support):
+    """Closed sets are the intersections of groups of baskets."""
+    sets = {frozenset(b) for b in baskets if b}
+    while True:
+        more = sets | {a & b for a in sets for b in sets if a & b}
+        if more == sets:
+            break
+        sets = more
+    count = {tuple(sorted(s)): sum(s <= set(b) for b in baskets) for s in sets}
+    return {s: n for s, n in count.items() if n >= support}
+
+
+@pytest.mark.parametrize("support", [1, 3])
+def test_closed_sets_match_brute_force(spark, support):
+    rnd = random.Random(5)
+    baskets = [rnd.sample("abcdefgh", rnd.randint(1, 6)) for _ in range(25)]
+    assert as_dict(closed_itemsets(baskets_df(spark, baskets), support)) == brute_closed(baskets, support)
+
+
+def test_closed_sets_of_equal_baskets_and_of_none(spark):
+    # Every one of the 2^40 - 1 subsets is frequent; one set says it all.
+    items = [f"i{j:02d}" for j in range(40)]
+    df = baskets_df(spark, [items] * 5)
+    assert as_dict(closed_itemsets(df, 2)) == {tuple(items): 5}
+    assert closed_itemsets(df, 6).collect() == []
