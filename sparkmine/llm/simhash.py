@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.llm.storage import stored
 from sparkmine.session import shuffle_partitions
 
 BITS = 64
@@ -73,6 +74,20 @@ def within_radius(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFr
     return pairs.where("a < b").select("a", "b", distance).where(F.col("distance") <= radius).distinct()
 
 
+def near_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """(fingerprint, n_near): how many other rows have a fingerprint at most ``radius`` bits from this one.
+
+    Equal fingerprints are searched once, with their count. Those without another row nearby are left out.
+    """
+    groups = stored(prints.groupBy("fingerprint").agg(F.count("*").alias("n")))
+    pairs = within_radius(groups, radius)
+    ends = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    others = pairs.select(ends.alias("_e")).select(F.col("_e.x").alias("_print"), F.col("_e.y").alias("fingerprint"))
+    others = others.join(groups, "fingerprint").select(F.col("_print").alias("fingerprint"), "n")
+    equal = groups.where("n > 1").select("fingerprint", F.col("n") - 1)
+    return equal.union(others).toDF("fingerprint", "n").groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """(part, copy, doc_id, text, next_text): each document beside the next one by descending doc_id.
 
@@ -105,7 +120,7 @@ def half_edited_fingerprints(documents: DataFrame, radius: int = 3) -> DataFrame
     The edited text has its last floor(n_chars / 2) characters replaced by as many from the start of
     the next document (by descending doc_id). ``near_edited`` and ``near_next`` are the likeness of a
     document's fingerprint to those of its edited text and of the next document; ``n_near`` counts the
-    other fingerprints of the table within ``radius`` bits.
+    other documents whose fingerprints are within ``radius`` bits of the document's.
     """
     rows = with_next(documents)
     half = F.floor(F.length("text") / 2).cast("int")
@@ -117,8 +132,9 @@ def half_edited_fingerprints(documents: DataFrame, radius: int = 3) -> DataFrame
     prints = fingerprints(rows, [*keys, "version"])
     prints = prints.groupBy(*keys).agg(*(F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(n) for v, n in enumerate("oe")))
     nearest = Window.partitionBy("part").orderBy("copy", F.desc("doc_id"), F.desc("edited_sha256"))
-    prints = prints.withColumn("next", F.lead("o").over(nearest)).where("not copy")
-    return prints.select(
+    prints = stored(prints.withColumn("next", F.lead("o").over(nearest)).where("not copy").drop("part", "copy"))
+    near = near_counts(prints.select(F.col("o").alias("fingerprint")), radius).withColumnRenamed("fingerprint", "o")
+    return prints.join(near, "o", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -126,4 +142,5 @@ def half_edited_fingerprints(documents: DataFrame, radius: int = 3) -> DataFrame
         F.lpad(F.lower(F.hex("e")), 16, "0").alias("edited_fingerprint"),
         likeness(F.col("o"), F.col("e")).alias("near_edited"),
         likeness(F.col("o"), F.col("next")).alias("near_next"),
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
     )

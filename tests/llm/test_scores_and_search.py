@@ -51,6 +51,17 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_near_documents_are_counted(spark):
+    rng = random.Random(3)
+    text = " ".join(f"{rng.getrandbits(40):x}" for _ in range(300))
+    texts = [text, text, f"{text} a", f"{text} of", f"b {text}", "", None, *(" ".join(f"{rng.getrandbits(40):x}" for _ in range(20)) for _ in range(20))]
+    rows = half_edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
+    want = {i: sum(i != j and (p ^ q).bit_count() <= 3 for j, q in prints.items()) for i, p in prints.items()}
+    assert {r.doc_id: r.n_near for r in rows} == want
+    assert want[0] >= 4 and want[5] == 1 and want[10] == 0
+
+
 def test_mixture_meets_its_shares_and_repetition_limit(spark):
     rows = [(i, "a b c d" if i % 3 else "a b", "big" if i < 900 else "small" if i < 990 else None) for i in range(1000)] + [(2000, None, "big"), (2001, "", "empty")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
