@@ -1,7 +1,8 @@
 """Sampled subword segmentations without replacement, by perturbed best-first search.
 
-A text is cut into words that start at a space; pieces don't reach across them. The segmentations of a word
-are the paths of its lattice of pieces, and those of a text are one path for each word. Every path's log
+A text is cut into words wherever it has two neighbouring bytes that no piece of the model holds together, so
+that no piece can reach across a cut. The segmentations of a word are the paths of its lattice of pieces, and
+those of a text are one path for each word. Every path's log
 probability gets Gumbel noise; the k paths of greatest noisy value are k distinct samples. They are found from
 the top: a set of paths has the noisy value of its best path, drawn from its total probability, so a search
 that always opens the best set left sees the samples in order and no more of the lattice than it needs.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from sparkmine.llm import text as tx
 
 SAMPLES = 2
-#: Longest piece used, and the length after which a word without a space is cut, in bytes.
-LONGEST, WORD_BYTES = 16, 48
+#: Longest piece that a search can rule out, in bytes: one bit of a long for each length.
+MOST_BYTES = 64
 
 
 def read_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
@@ -45,6 +46,36 @@ def read_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
     return pieces, scores - np.log(np.exp(scores).sum())
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte and the next one as one number."""
+    return data[:-1].astype(np.int64) << 8 | data[1:]
+
+
+class Vocabulary:
+    """The pieces of a model by their hashes, and the byte pairs that tell where they can't be.
+
+    ``inside`` marks the pairs that some piece holds, ``opening[n]`` those that some piece of n bytes starts with.
+    """
+
+    def __init__(self, pieces: list[bytes], scores: np.ndarray, hasher: tx.RunHasher, values: np.ndarray) -> None:
+        known = [(i, p) for i, p in enumerate(pieces) if p]
+        joined, sizes = np.frombuffer(b"".join(p for _, p in known), np.uint8), np.array([len(p) for _, p in known])
+        ends = np.cumsum(sizes)
+        names = tx.signed(hasher.runs(hasher.sums(values[joined]), ends - sizes, ends))
+        ids = np.array([i for i, _ in known])
+        order = np.lexsort((-scores[ids], names))
+        order = order[np.insert(np.diff(names[order]) != 0, 0, True)]
+        self.table, self.ids, self.scores = pd.Index(names[order]), ids[order], scores[ids[order]]
+        pairs, within = byte_pairs(joined), np.ones(len(joined), bool)
+        within[ends - 1] = False
+        self.inside = np.zeros(1 << 16, bool)
+        self.inside[pairs[within[:-1]]] = True
+        self.opening = np.zeros((sizes.max() + 1, 1 << 16), bool)
+        self.opening[1] = True
+        longer = sizes > 1
+        self.opening[sizes[longer], pairs[(ends - sizes)[longer]]] = True
+
+
 class Lattices:
     """Lattices of the distinct words of a chunk. Node ``i`` is the i-th byte of all of them in a row.
 
@@ -52,28 +83,38 @@ class Lattices:
     all ways to finish the word.
     """
 
-    def __init__(self, table: pd.Index, ids: np.ndarray, scores: np.ndarray, hashes, starts: np.ndarray, ends: np.ndarray) -> None:
+    def __init__(self, vocabulary: Vocabulary, pairs: np.ndarray, hashes, starts: np.ndarray, ends: np.ndarray) -> None:
         size = ends - starts
         self.first = np.cumsum(size) - size
         left = np.repeat(size, size) - (np.arange(size.sum()) - np.repeat(self.first, size))
         begin = np.repeat(ends, size) - left
-        self.piece = np.full((len(left), LONGEST), -1, np.int32)
-        weight = np.full((len(left), LONGEST), -np.inf, np.float32)
-        for n in range(1, LONGEST + 1):
+        found = []
+        for n, opening in enumerate(vocabulary.opening[1:], 1):
             fits = np.flatnonzero(left >= n)
-            at = table.get_indexer(tx.signed(hashes(begin[fits], begin[fits] + n)))
-            fits, at = fits[at >= 0], at[at >= 0]
-            self.piece[fits, n - 1], weight[fits, n - 1] = ids[at], scores[at]
-        total = np.zeros(len(left) + LONGEST + 1)
+            if n > 1:
+                fits = fits[opening[pairs[begin[fits]]]]
+            at = vocabulary.table.get_indexer(tx.signed(hashes(begin[fits], begin[fits] + n)))
+            if (at >= 0).any():
+                found.append((n, fits[at >= 0], at[at >= 0]))
+        self.longest = found[-1][0] if found else 1
+        self.piece = np.full((len(left), self.longest), -1, np.int32)
+        score = np.full((len(left), self.longest), -np.inf, np.float32)
+        for n, fits, at in found:
+            self.piece[fits, n - 1], score[fits, n - 1] = vocabulary.ids[at], vocabulary.scores[at]
+        self.chance = np.zeros((len(left), self.longest), np.float32)
+        total = np.zeros(len(left) + self.longest + 1)
         by_left = np.argsort(left, kind="stable")
         cuts = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
+        lengths = np.arange(1, self.longest + 1)
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]), 1):
-            nodes, reach = by_left[a:b], min(k, LONGEST)
-            ahead = np.stack([total[nodes + n] if n < k else np.zeros(len(nodes)) for n in range(1, reach + 1)], 1)
-            weight[nodes, :reach] += ahead
-            top = weight[nodes].max(1)
-            total[nodes] = top + np.log(np.exp(weight[nodes] - top[:, None]).sum(1))
-        self.chance = np.exp(weight - total[: len(left), None]).astype(np.float32)
+            nodes, ahead = by_left[a:b], lengths[:k]
+            # Totals of long words are large, so they are added in double precision.
+            weight = score[nodes, : len(ahead)] + np.where(ahead < k, total[nodes[:, None] + ahead], 0)
+            top = weight.max(1)
+            weight = np.exp(weight - top[:, None])
+            sums = weight.sum(1)
+            total[nodes] = top + np.log(sums)
+            self.chance[nodes, : len(ahead)] = weight / sums[:, None]
         self.left = left
 
 
@@ -93,7 +134,7 @@ class Search:
     def __init__(self, lattices: Lattices, node_at: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> None:
         self.lattices, self.node_at, self.offsets, self.keys = lattices, node_at, offsets, keys
         self.text = tx.owners(offsets)
-        self.slots = np.arange(LONGEST)
+        self.slots = np.arange(lattices.longest)
 
     def _pick(self, at: np.ndarray, barred: np.ndarray, use: int) -> np.ndarray:
         chance = self.lattices.chance[self.node_at[at]]
@@ -102,7 +143,7 @@ class Search:
         sums = np.cumsum(chance, axis=1)
         text = self.text[at]
         goal = uniform(self.keys[text], at - self.offsets[text], use) * sums[:, -1]
-        return np.minimum((sums <= goal[:, None]).sum(1), LONGEST - 1 - np.argmax(chance[:, ::-1] > 0, axis=1)) + 1
+        return np.minimum((sums <= goal[:, None]).sum(1), self.lattices.longest - 1 - np.argmax(chance[:, ::-1] > 0, axis=1)) + 1
 
     def _walk(self, at: np.ndarray, use: int) -> tuple[np.ndarray, np.ndarray]:
         """Steps from each start to the end of its word."""
@@ -182,33 +223,22 @@ class Search:
 
 def _segment(model, samples: int):
     def segment(batches):
-        pieces, scores = model.value
-        hasher, values, space = tx.RunHasher(), tx.byte_values(), tx.white_space()
-        known = [(i, p) for i, p in enumerate(pieces) if 0 < len(p) <= LONGEST]
-        joined, sizes = np.frombuffer(b"".join(p for _, p in known), np.uint8), np.array([len(p) for _, p in known])
-        ends = np.cumsum(sizes)
-        names = tx.signed(hasher.runs(hasher.sums(values[joined]), ends - sizes, ends))
-        ids = np.array([i for i, _ in known])
-        order = np.lexsort((-scores[ids], names))
-        order = order[np.insert(np.diff(names[order]) != 0, 0, True)]
-        table, ids = pd.Index(names[order]), ids[order]
+        hasher, values = tx.RunHasher(), tx.byte_values()
+        vocabulary = Vocabulary(*model.value, hasher, values)
         for batch in batches:
             for part in tx.chunks(batch.column("text")):
                 n, doc = len(part.offsets) - 1, batch.column("doc_id")[part.first : part.last]
                 keys = tx.mix(doc.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
-                white = space[part.data]
-                cut = np.zeros(len(white) + 1, bool)
-                cut[1:-1] = white[1:] & ~white[:-1]
+                pairs = byte_pairs(part.data)
+                cut = np.zeros(len(part.data) + 1, bool)
+                cut[1:-1] = ~vocabulary.inside[pairs]
                 cut[part.offsets] = True
                 begin = np.flatnonzero(cut)
-                size = np.diff(begin)
-                parts = -(-size // WORD_BYTES)
-                words = np.repeat(begin[:-1], parts) + (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * WORD_BYTES
-                ends = np.append(words[1:], len(white))[: len(words)]
+                words, ends = begin[:-1], begin[1:]
                 sums = hasher.sums(values[part.data])
                 _, first, kind = np.unique(hasher.runs(sums, words, ends), return_index=True, return_inverse=True)
-                lattices = Lattices(table, ids, scores[ids], lambda a, b: hasher.runs(sums, a, b), words[first], ends[first])
-                node_at = np.repeat(lattices.first[kind] - words, ends - words) + np.arange(len(white))
+                lattices = Lattices(vocabulary, pairs, lambda a, b: hasher.runs(sums, a, b), words[first], ends[first])
+                node_at = np.repeat(lattices.first[kind] - words, ends - words) + np.arange(len(part.data))
                 found, bound = Search(lattices, node_at, part.offsets, keys).run(words, samples)
                 for k, (path, texts, logs) in enumerate(found, 1):
                     tokens = lattices.piece[node_at[path["at"]], path["size"] - 1]
@@ -232,6 +262,8 @@ def sampled_segmentations(documents: DataFrame, model_file: str | None = None, s
     empty; an empty text has one segmentation, without pieces. Every row is segmented, also a repeated one.
     """
     pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    if max(map(len, pieces[0])) > MOST_BYTES:
+        raise ValueError(f"the model has pieces of more than {MOST_BYTES} bytes")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     schema = "doc_id long, sample int, pieces array<int>, log_probability double, inclusion double"
     return rows.mapInArrow(_segment(documents.sparkSession.sparkContext.broadcast(pieces), samples), schema)

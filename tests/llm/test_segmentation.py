@@ -1,9 +1,10 @@
+import os
 from collections import Counter
 from math import exp
 
 import numpy as np
 
-from sparkmine.llm.segmentation import decode, sampled_segmentations
+from sparkmine.llm.segmentation import decode, read_pieces, sampled_segmentations
 
 
 def test_pieces_decode_to_the_text_and_samples_differ(spark):
@@ -27,3 +28,22 @@ def test_samples_follow_the_probabilities_without_replacement(spark):
         for path, p in chance.items():
             want = p if k == 1 else sum(q * p / (1 - q) for other, q in chance.items() if other != path)
             assert abs(seen[path] / 6000 - want) < 5 * np.sqrt(want * (1 - want) / 6000) + 2e-3
+
+
+def test_every_piece_can_be_drawn_anywhere_in_a_text(spark):
+    pieces, scores = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    chance = dict(zip(pieces, np.exp(scores)))
+    texts = [max(pieces, key=len).decode(), "{\r", "/" * 47 + "日本" + "/" * 3]
+    rows = spark.range(400 * len(texts)).selectExpr("id as doc_id", f"array({', '.join(map(repr, texts))})[id % {len(texts)}] as text")
+    got = sampled_segmentations(rows, samples=4).collect()
+    for k, text in enumerate(texts):
+        data = text.encode()
+        total = [1.0]
+        for end in range(1, len(data) + 1):
+            total.append(sum(total[start] * chance.get(data[start:end], 0) for start in range(end)))
+        paths = {tuple(r.pieces): r.log_probability for r in got if r.doc_id % len(texts) == k}
+        for path, log in paths.items():
+            assert b"".join(pieces[i] for i in path) == data
+            assert abs(log - sum(scores[i] for i in path) + np.log(total[-1])) < 1e-3
+        assert k == 2 or (pieces.index(data),) in paths
+    assert any(pieces.index("日".encode()) in path for path in paths)
