@@ -6,9 +6,10 @@ otherwise an escape is coded, with as much weight as the context has different f
 ones, and the next shorter context is tried with the followers already ruled out left out of its counts. On top of this trained model, each text adapts to
 itself: where its last twelve bytes occurred in it before, most weight goes to the byte that followed then.
 
-Counts are taken over all training texts by Spark. The trie keeps the strings that make up at least
-``MIN_SHARE`` of the training bytes, so it has at most 1 / MIN_SHARE strings of each length, however large
-the corpus is, and can be sent to every worker.
+Counts are taken over all training texts by Spark, and every string counts, however rare. The trie is built in
+parts: what coding a byte needs is in the strings that share the three bytes before it, besides the strings of
+three bytes or less, which every part gets. A part lists the costs of its strings. The costs of the most frequent
+ones, at most 1 / MIN_SHARE, are sent to every worker; the others are joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ LENGTH, BITS, END = 7, 9, 257
 MIN_SHARE = 2.0**-21
 PILE = 1 << 21
 DISCOUNT = 0.5
+#: Longest strings that every part of the trie gets, and about how many of the longest ones a part has.
+SHORT, PART = 3, 1 << 19
 #: Bytes of context that a text's own past is searched for, and how far its last follower there is trusted.
 OWN_CONTEXT, OWN_TRUST = 12, 0.93
 
@@ -188,22 +191,58 @@ class Scorer:
         return cost
 
 
-def train(texts: DataFrame, min_share: float = MIN_SHARE) -> dict[str, list[np.ndarray]] | None:
-    """The trie of all ``texts``, or None if there are none."""
-    longest = stored(counts(texts, _list_grams))
-    least = (longest.agg(F.sum("n")).first()[0] or 0) * min_share
-    grams = []
-    for length in range(1, LENGTH + 1):
-        kept = longest.groupBy(F.col("key").bitwiseAND(F.lit(_mask(length))).alias("key")).agg(F.sum("n").alias("n"))
-        table = kept.where(F.col("n") >= least).toArrow()
-        keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
-        order = np.argsort(keys)
-        grams.append((keys[order], n[order]))
-    return build_trie(grams) if len(grams[0][0]) else None
-
-
-def adapt(costs: np.ndarray, grams: np.ndarray, offsets: np.ndarray, hasher: tx.RunHasher) -> np.ndarray:
-    """Mix each symbol's cost with the guess that its text goes on as it did after the same long context."""
+def _list_costs(short):
+    """Log10 cost of every string of a part of the trie; ``n`` is 0 for those that weren't learned."""
+
+    def costs(batches):
+        tables = [[batch.column(c).to_numpy() for c in ("key", "n")] for batch in batches]
+        if not tables:
+            return
+        keys, n = (np.concatenate(x) for x in zip(*tables))
+        grams, some = short.value
+        learned = (keys[n > 0], n[n > 0]) if n.any() else some
+        longer = [_merged([(learned[0] & _mask(length), learned[1])]) for length in range(SHORT + 1, LENGTH + 1)]
+        scorer = Scorer(build_trie([*grams, *longer]))
+        for at in range(0, len(keys), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[part], n[part], scorer(keys[part]))], ["key", "n", "cost"])
+
+    return costs
+
+
+def string_costs(learn: DataFrame, others: DataFrame) -> DataFrame | None:
+    """(key, n, cost) for all longest strings of both tables' texts, or None if there is nothing to learn from."""
+    spark = learn.sparkSession
+    longest = stored(counts(learn, _list_grams).unionByName(counts(others, _list_grams).withColumn("n", F.lit(0).cast("long"))).groupBy("key").agg(F.sum("n").alias("n")))
+    some = longest.where("n > 0").limit(1).toArrow()
+    if not some.num_rows:
+        return None
+    # As many rows as there are different strings of SHORT bytes, which a larger corpus hardly adds to.
+    table = longest.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(_mask(SHORT))).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    some, (keys, n) = ([t.column(c).to_numpy() for c in ("key", "n")] for t in (some, table))
+    short = spark.sparkContext.broadcast(([_merged([(keys & _mask(length), n)]) for length in range(1, SHORT + 1)], some))
+    before = F.shiftright("key", BITS).bitwiseAND(F.lit(_mask(SHORT)))
+    parts = longest.repartition(-(-longest.count() // PART), before)
+    return stored(parts.mapInArrow(_list_costs(short), "key long, n long, cost double"))
+
+
+def most_frequent(costs: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The least count that at most ``most`` strings reach, and those strings with their costs."""
+    total = costs.agg(F.sum("n")).first()[0]
+    enough = total // most + 1
+    sizes = costs.where("n > 0").groupBy(F.least("n", F.lit(enough)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, held = enough, 0
+    for row in sizes:
+        held += row["count"]
+        if held > most:
+            break
+        least = row.n
+    table = costs.where(F.col("n") >= least).select("key", "cost").toArrow()
+    return least, *(table.column(c).to_numpy() for c in ("key", "cost"))
+
+
+def repeats(grams: np.ndarray, offsets: np.ndarray, hasher: tx.RunHasher) -> np.ndarray:
+    """For each symbol, 0 if its long context is new in its text, 2 if the same symbol followed it last time, else 1."""
     symbols, owner, here = grams & _mask(1), tx.owners(offsets), np.arange(len(grams))
     start = np.maximum(here - OWN_CONTEXT, offsets[owner])
     context = hasher.runs(hasher.sums(tx.mix(symbols + 1)), start, here) ^ tx.mix(owner + 1)
@@ -212,20 +251,26 @@ def adapt(costs: np.ndarray, grams: np.ndarray, offsets: np.ndarray, hasher: tx.
     now, before = order[again + 1], order[again]
     full = here[now] - start[now] == OWN_CONTEXT
     now, before = now[full], before[full]
-    out = costs.copy()
-    out[now] = np.log10((1 - OWN_TRUST) * 10 ** costs[now] + OWN_TRUST * (symbols[now] == symbols[before]))
+    out = np.zeros(len(grams), np.int8)
+    out[now] = 1 + (symbols[now] == symbols[before])
     return out
 
 
-def _score(model, frequent):
+def adapt(costs: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Mix each symbol's cost with the guess that its text goes on as it did after the same long context."""
+    return np.where(repeated > 0, np.log10((1 - OWN_TRUST) * 10**costs + OWN_TRUST * (repeated == 2)), costs)
+
+
+def _score(strings, frequent):
     def score(batches):
-        trie, (words, logs) = model.value, frequent.value
-        scorer, lower, hasher, words = trie and Scorer(trie), tx.lower_table(), tx.WordHasher(), pd.Index(words)
+        (keys, prices), (words, logs) = strings.value or (None, None), frequent.value
+        lower, hasher, words, keys = tx.lower_table(), tx.WordHasher(), pd.Index(words), None if keys is None else pd.Index(keys)
         for batch in batches:
             for part in tx.chunks(batch.column("text")):
                 grams, offsets = _grams(part, lower)
-                costs = scorer(grams) if scorer else np.full(len(grams), -np.log10(END))
-                costs = adapt(costs, grams, offsets, hasher.hasher)
+                at = np.zeros(len(grams), np.int64) if keys is None else keys.get_indexer(grams)
+                costs = np.full(len(grams), -np.log10(END)) if keys is None else prices[at] if len(prices) else np.zeros(len(grams))
+                costs = np.where(at >= 0, adapt(costs, repeats(grams, offsets, hasher.hasher)), 0)
                 found, hashes = hasher(part)
                 at = words.get_indexer(tx.signed(hashes))
                 sums = [np.concatenate([[0], np.cumsum(x)])[found.offsets] for x in (np.where(at >= 0, logs[at] if len(logs) else 0, 0), at >= 0)]
@@ -242,6 +287,19 @@ def _score(model, frequent):
     return score
 
 
+def _rare_strings(strings):
+    def rare(batches):
+        keys, lower, hasher = pd.Index(strings.value[0]), tx.lower_table(), tx.RunHasher()
+        for batch in batches:
+            for part in tx.chunks(batch.column("text")):
+                grams, offsets = _grams(part, lower)
+                keep = np.flatnonzero(keys.get_indexer(grams) < 0)
+                rows = batch.column("doc_id")[part.first : part.last].take(pa.array(tx.owners(offsets)[keep]))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(grams[keep]), pa.array(repeats(grams, offsets, hasher)[keep])], ["doc_id", "key", "repeated"])
+
+    return rare
+
+
 def _rare_words(frequent):
     def rare(batches):
         hasher, words = tx.WordHasher(), pd.Index(frequent.value[0])
@@ -267,7 +325,9 @@ def score_documents(documents: DataFrame, held_out: Column, min_share: float = M
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     learn = rows.where(~held_out)
-    model = spark.sparkContext.broadcast(train(learn, min_share))
+    costs = string_costs(learn, rows.where(~F.coalesce(~held_out, F.lit(False))))
+    least, *top = most_frequent(costs, int(1 / min_share)) if costs else (0, None, None)
+    strings = spark.sparkContext.broadcast(tuple(top) if costs else None)
     words = stored(counts(learn, _list_words))
     texts = learn.count()
     n, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -275,11 +335,17 @@ def score_documents(documents: DataFrame, held_out: Column, min_share: float = M
     # Counts of frequent words, at most 1 / min_share of them, go to every worker; rare words are joined.
     top = words.where(F.col("n") >= n * min_share).toArrow()
     frequent = spark.sparkContext.broadcast((top.column("key").to_numpy(), np.log10(top.column("n").to_numpy() + 1.0)))
-    scores = rows.mapInArrow(_score(model, frequent), "doc_id long, n_tokens long, logs double, known long, score double")
+    scores = rows.mapInArrow(_score(strings, frequent), "doc_id long, n_tokens long, logs double, known long, score double")
     rare = rows.mapInArrow(_rare_words(frequent), "doc_id long, key long").join(words.where(F.col("n") < n * min_share), "key")
     rare = rare.select("doc_id", F.lit(0).alias("n_tokens"), F.log10(F.col("n") + 1.0).alias("logs"), F.lit(1).alias("known"), F.lit(0.0).alias("score"))
     end = {"logs": F.col("logs") + float(np.log10(texts + 1)), "known": F.col("known") + int(texts > 0)}
     parts = scores.withColumns(end).unionByName(rare)
+    if costs:
+        others = rows.mapInArrow(_rare_strings(strings), "doc_id long, key long, repeated byte").join(costs.where(F.col("n") < least), "key")
+        mixed = F.log10((1 - OWN_TRUST) * F.pow(F.lit(10.0), "cost") + F.when(F.col("repeated") == 2, OWN_TRUST).otherwise(0.0))
+        others = others.groupBy("doc_id").agg(F.sum(F.when(F.col("repeated") == 0, F.col("cost")).otherwise(mixed)).alias("score"))
+        none = {"n_tokens": F.lit(0).cast("long"), "logs": F.lit(0.0), "known": F.lit(0).cast("long")}
+        parts = parts.unionByName(others.withColumns(none))
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "logs", "known", "score")))
     return sums.select(
         "doc_id",

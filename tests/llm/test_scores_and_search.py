@@ -89,6 +89,14 @@ def test_language_model_scores(spark):
     assert got[2].score / len(rows[2][1]) > 3 * got[101].score / len(rows[61][1])
 
 
+def test_rare_strings_count_as_much_as_frequent_ones(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices(["alpha", "beta", "gamma", "delta", "of", "alphabet"], k=30))) for i in range(40)] + [(100, "zq xv alpha alpha"), (107, None)]
+    frame, held_out = spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2
+    few, all_ = ({r.doc_id: r.score for r in score_documents(frame, held_out, min_share=s).collect()} for s in (0.05, 2.0**-21))
+    assert few == pytest.approx(all_) and len(few) == len(rows)
+
+
 def made_up_labels(spark, marks, label):
     """Made-up documents, of which every fourth carries the marks of label ``label``."""
     rng = random.Random(5)
