@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,20 @@ def _search(k: int):
     return search
 
 
+def with_groups(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """``vectors`` with the number ``g`` of their range of ids, and how many ranges there are.
+
+    Ranges are cut at quantiles, so that each holds about as many vectors as a task takes, however ids are spread.
+    """
+    groups = -(-vectors.count() // (BLOCK_VECTORS * BLOCKS_A_TASK))
+    at = vectors.withColumn("_at", F.col("id").cast("double"))
+    cuts = sorted(set(at.approxQuantile("_at", [i / groups for i in range(1, groups)], 0.25 / groups))) if groups > 1 else []
+    if not cuts:
+        return vectors.withColumn("g", F.lit(0).cast("long")), 1
+    ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_at", outputCol="g").transform(at)
+    return ranges.withColumn("g", F.col("g").cast("long")).drop("_at"), len(cuts) + 1
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products with other ids' vectors.
 
@@ -81,14 +96,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Each task meets one group of queries with one group of blocks, so neither side is ever gathered.
     """
     vectors, queries = (x.groupBy("id").agg(F.max("v").alias("v")) for x in (vectors, queries))
-    bounds = vectors.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    groups = max(1, -(-bounds[2] // (BLOCK_VECTORS * BLOCKS_A_TASK)))
-    width = ((bounds[1] or 0) - (bounds[0] or 0)) // groups + 1
+    vectors, groups = with_groups(vectors)
     query_groups = max(1, -(-queries.count() // QUERIES_A_TASK))
-    g = F.floor((F.col("id") - (bounds[0] or 0)) / width).cast("long")
     q = F.pmod(F.xxhash64("id"), F.lit(query_groups))
     left = queries.select("id", "v", q.alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("g"))
-    right = vectors.select("id", "v", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_groups - 1).cast("long"))).alias("q"), g.alias("g"))
+    right = vectors.select("id", "v", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_groups - 1).cast("long"))).alias("q"), "g")
     found = left.groupBy("q", "g").cogroup(right.groupBy("q", "g")).applyInPandas(_search(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

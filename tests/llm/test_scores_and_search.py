@@ -10,7 +10,7 @@ from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.partial_matching import score_documents
 from sparkmine.llm.quality import quality_scores
 from sparkmine.llm.simhash import half_edited_fingerprints, within_radius
-from sparkmine.llm.top_products import scaled_vectors, top_products
+from sparkmine.llm.top_products import BLOCK_VECTORS, BLOCKS_A_TASK, scaled_vectors, top_products, with_groups
 from sparkmine.llm.toxicity import fit, hash_words, with_toxicity
 
 
@@ -29,6 +29,17 @@ def test_products_equal_brute_force(spark):
     assert top_products(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_uneven_ids_are_dealt_evenly_to_groups(spark):
+    size = BLOCK_VECTORS * BLOCKS_A_TASK
+    ids = spark.range(4 * size).union(spark.createDataFrame([(1 << 50,)], "id long"))
+    vectors = ids.select("id", F.array((F.col("id") % 1009).cast("double")).alias("v"))
+    rows, groups = with_groups(vectors)
+    sizes = {r.g: r["count"] for r in rows.groupBy("g").count().collect()}
+    assert set(sizes) == set(range(groups)) and max(sizes.values()) <= 1.5 * size
+    got = top_products(vectors, vectors.where("id = 1"), k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1008 + 1009 * i, 1008) for i in range(3)]
+
+
 def test_edited_texts_and_neighbours(spark):
     texts = {1: "one two three", 5: None, 9: "", 12: "ünï çödé 🙂 words", 30: "last words of all"}
     got = {r.doc_id: r for r in half_edited_fingerprints(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
