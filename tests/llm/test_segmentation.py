@@ -1,9 +1,11 @@
+import hashlib
 import os
 from collections import Counter
 from math import exp
 
 import numpy as np
 
+from sparkmine.llm.jobs import sampled_segmentations_job
 from sparkmine.llm.segmentation import decode, read_pieces, sampled_segmentations
 
 
@@ -47,3 +49,10 @@ def test_every_piece_can_be_drawn_anywhere_in_a_text(spark):
             assert abs(log - sum(scores[i] for i in path) + np.log(total[-1])) < 1e-3
         assert k == 2 or (pieces.index(data),) in paths
     assert any(pieces.index("日".encode()) in path for path in paths)
+
+
+def test_the_job_decodes_every_segmentation(spark, tmp_path):
+    texts = {1: "some words\r\n", 2: "日本語 " * 20, 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = sampled_segmentations_job(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text_sha256) for r in got} == {(i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in texts.items()}
