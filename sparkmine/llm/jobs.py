@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.alignment import agreement, alignments
 from sparkmine.llm.byte_repeats import without_repeated_bytes
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.near_duplicates import near_duplicate_groups
+from sparkmine.llm.one_bit_search import nearest_neighbours, usable_vectors
 from sparkmine.llm.partial_matching import score_documents
 from sparkmine.llm.quality import quality_scores
+from sparkmine.llm.resampling import resample
 from sparkmine.llm.segmentation import decode, sampled_segmentations
 from sparkmine.llm.simhash import half_edited_fingerprints
 from sparkmine.llm.top_products import scaled_vectors, top_products
@@ -78,3 +81,21 @@ def sampled_segmentations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled subword segmentations of every document, with the SHA-256 of the text they decode to."""
     decoded = decode(sampled_segmentations(read(spark, folder, "documents")))
     return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def resampled_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its rank among the tenth drawn for their likeness to the benchmark texts."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def nearest_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours found for every hundredth embedding."""
+    vectors = usable_vectors(read(spark, folder, "embeddings"))
+    return nearest_neighbours(vectors, vectors.where("id % 100 = 0"))
+
+
+def tokenizer_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document, with a SHA-256 of the groups."""
+    aligned = alignments(read(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return agreement(aligned.withColumn("groups_sha256", digest).drop("groups"))
