@@ -98,4 +98,5 @@ def tokenizer_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers align in every document, with a SHA-256 of the groups."""
     aligned = alignments(read(spark, folder, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return agreement(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counted = agreement(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
