@@ -23,30 +23,34 @@ SHARPNESS = 8
 
 
 def term_weights(texts: tx.Texts) -> np.ndarray:
-    """Square roots of the shares of hashed byte triples in each text."""
-    data = texts.data.astype(np.uint32)
-    keys = np.zeros(len(data), np.uint32)
-    keys[2:] = data[2:] | data[1:-1] << 8 | data[:-2] << 16
+    """Square roots of the shares of hashed byte triples in each text, which begins with two zero bytes for this."""
+    begin = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+    keys = before = texts.data.astype(np.uint32)
+    for shift in (8, 16):
+        before = np.append(np.uint32(0), before)[:-1][: len(keys)]
+        before[begin] = 0
+        keys = keys | before << shift
     column = (keys * np.uint32(0x9E3779B1)) >> np.uint32(32 - 11)
     n = len(texts.offsets) - 1
     counts = np.bincount(tx.owners(texts.offsets) * TERMS + column, minlength=n * TERMS).reshape(n, TERMS)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32)
+    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
 
 
 def _terms(batches):
     for batch in batches:
         for part in tx.chunks(batch.column("text")):
             weights = term_weights(part)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(weights.ravel()), TERMS).cast(pa.list_(pa.float32()))
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(weights.astype(np.float32).ravel()), TERMS).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("label")[part.first : part.last], lists], ["label", "terms"])
 
 
 def latent_space(terms: np.ndarray, axes: int = AXES) -> tuple[np.ndarray, np.ndarray]:
     """Mean of the rows and the axes along which they vary most, scaled to even out the first few."""
     mean = terms.mean(0)
-    values, vectors = np.linalg.eigh(np.cov(terms - mean, rowvar=False).astype(np.float64))
+    away = terms - mean
+    values, vectors = np.linalg.eigh(away.T @ away / max(len(terms) - 1, 1))
     top = np.argsort(-values)[:axes]
-    return mean, (vectors[:, top] / np.maximum(values[top], 1e-12) ** 0.25).astype(np.float32)
+    return mean, vectors[:, top] / np.maximum(values[top], 1e-12) ** 0.25
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -59,7 +63,8 @@ def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours:
     products = vectors @ known.T
     near = np.argpartition(-products, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(products, near, 1), 1e-6) ** SHARPNESS
-    return (weight * labels[near]).sum(1) / weight.sum(1)
+    # Sums of many products differ in their last digits with the rows around them, equal texts' scores mustn't.
+    return np.round((weight * labels[near]).sum(1) / weight.sum(1), 6)
 
 
 def _score(model):
@@ -69,7 +74,7 @@ def _score(model):
             for part in tx.chunks(batch.column("text")):
                 n = part.last - part.first
                 values = vote(unit((term_weights(part) - mean) @ axes), known, labels) if len(known) else np.zeros(n)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part.first : part.last], pa.array(values.astype(np.float64))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part.first : part.last], pa.array(values)], ["doc_id", "score"])
 
     return score
 
@@ -79,15 +84,15 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column, la
 
     ``held_out`` is a condition on doc_id; such labels aren't learned from. At most ``sample`` labelled texts of
     each label are kept to compare with. Null texts count as empty. Without any label every score is 0. Every
-    row gets a row, also one that repeats another.
+    row gets a row, also one that repeats another. Equal texts have equal scores.
     """
     table = labelled_sample(documents, labels, label, held_out, sample).mapInArrow(_terms, "label int, terms array<float>").toArrow()
     if len(table):
-        terms = table.column("terms").combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+        terms = table.column("terms").combine_chunks().flatten().to_numpy().reshape(-1, TERMS).astype(np.float64)
         mean, axes = latent_space(terms)
-        model = mean, axes, unit((terms - mean) @ axes), table.column("label").to_numpy().astype(np.float32)
+        model = mean, axes, unit((terms - mean) @ axes), table.column("label").to_numpy().astype(np.float64)
     else:
-        model = None, None, np.zeros((0, AXES), np.float32), np.zeros(0, np.float32)
+        model = None, None, np.zeros((0, AXES)), np.zeros(0)
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     scores = rows.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
