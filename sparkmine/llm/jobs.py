@@ -13,7 +13,7 @@ from sparkmine.llm.one_bit_search import nearest_neighbours, usable_vectors
 from sparkmine.llm.partial_matching import score_documents
 from sparkmine.llm.quality import quality_scores
 from sparkmine.llm.resampling import resample
-from sparkmine.llm.segmentation import decode, sampled_segmentations
+from sparkmine.llm.segmentation import sampled_segmentations
 from sparkmine.llm.simhash import half_edited_fingerprints
 from sparkmine.llm.top_products import scaled_vectors, top_products
 from sparkmine.llm.toxicity import with_toxicity
@@ -79,7 +79,7 @@ def unrepeated_words_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled subword segmentations of every document, with the SHA-256 of the text they decode to."""
-    decoded = decode(sampled_segmentations(read(spark, folder, "documents")))
+    decoded = sampled_segmentations(read(spark, folder, "documents"), decoded=True)
     return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 

@@ -17,12 +17,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkmine.llm import text as tx
 
 SAMPLES = 2
 #: Longest piece that a search can rule out, in bytes: one bit of a long for each length.
 MOST_BYTES = 64
+#: Texts segmented together, in bytes, but for a longer text.
+PART_BYTES = 1 << 18
 
 
 def read_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
@@ -177,11 +180,12 @@ class Search:
         """Each text's greatest noisy value on a path, and the step that has it."""
         n = len(self.offsets) - 1
         value, step = np.full(n, -np.inf), np.zeros(n, np.int64)
-        if len(path["at"]):
+        held = np.flatnonzero(np.diff(path["cuts"]))
+        if len(held):
+            value[held] = np.maximum.reduceat(path["noisy"], path["cuts"][held])
             text = self.text[path["at"]]
-            order = np.lexsort((path["noisy"], text))
-            last = np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True))
-            value[text[order][last]], step[text[order][last]] = path["noisy"][order][last], order[last]
+            top = np.flatnonzero(path["noisy"] == value[text])
+            step[text[top]] = top
         return value, step
 
     def run(self, words: np.ndarray, samples: int):
@@ -221,12 +225,27 @@ class Search:
             found.append((path, more, logs[more]))
 
 
-def _segment(model, samples: int):
+class Joiner:
+    """Joins the bytes of pieces to texts."""
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.data, self.sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def __call__(self, tokens: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The text of each list of ``tokens`` between two ``cuts``."""
+        sizes = self.sizes[tokens]
+        ends = np.append(0, np.cumsum(sizes))
+        joined = self.data[np.repeat(self.starts[tokens] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(ends[cuts].astype(np.int64)), pa.py_buffer(joined)).cast(pa.string())
+
+
+def _segment(model, samples: int, decoded: bool = False):
     def segment(batches):
         hasher, values = tx.RunHasher(), tx.byte_values()
-        vocabulary = Vocabulary(*model.value, hasher, values)
+        vocabulary, join = Vocabulary(*model.value, hasher, values), Joiner(model.value[0])
         for batch in batches:
-            for part in tx.chunks(batch.column("text")):
+            for part in tx.chunks(batch.column("text"), PART_BYTES):
                 n, doc = len(part.offsets) - 1, batch.column("doc_id")[part.first : part.last]
                 keys = tx.mix(doc.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
                 pairs = byte_pairs(part.data)
@@ -245,28 +264,31 @@ def _segment(model, samples: int):
                     cuts = np.append(path["cuts"][:-1][texts], len(tokens)).astype(np.int32)
                     with np.errstate(over="ignore"):
                         included = -np.expm1(-np.exp(logs - bound[texts]))
-                    yield pa.RecordBatch.from_arrays(
-                        [doc.take(pa.array(texts)), pa.array(np.full(len(texts), k, np.int32)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens)), pa.array(logs), pa.array(included)],
-                        ["doc_id", "sample", "pieces", "log_probability", "inclusion"],
-                    )
+                    columns = [doc.take(pa.array(texts)), pa.array(np.full(len(texts), k, np.int32)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens)), pa.array(logs), pa.array(included)]
+                    names = ["doc_id", "sample", "pieces", "log_probability", "inclusion"]
+                    if decoded:
+                        columns, names = [*columns, join(tokens, cuts)], [*names, "text"]
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
     return segment
 
 
-def sampled_segmentations(documents: DataFrame, model_file: str | None = None, samples: int = SAMPLES) -> DataFrame:
+def sampled_segmentations(documents: DataFrame, model_file: str | None = None, samples: int = SAMPLES, decoded: bool = False) -> DataFrame:
     """(doc_id, sample, pieces, log_probability, inclusion): up to ``samples`` distinct segmentations of each text.
 
     ``inclusion`` is the probability that such a segmentation is among the samples, given the noisy value of
     the best one left out; its inverse weighs the sample in estimates. Draws depend on doc_id and text only.
     ``model_file`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names. Null texts count as
     empty; an empty text has one segmentation, without pieces. Every row is segmented, also a repeated one.
+    With ``decoded``, a column text holds what the pieces join to, as ``decode`` gives it for stored segmentations.
     """
     pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     if max(map(len, pieces[0])) > MOST_BYTES:
         raise ValueError(f"the model has pieces of more than {MOST_BYTES} bytes")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     schema = "doc_id long, sample int, pieces array<int>, log_probability double, inclusion double"
-    return rows.mapInArrow(_segment(documents.sparkSession.sparkContext.broadcast(pieces), samples), schema)
+    schema += ", text string" if decoded else ""
+    return rows.mapInArrow(_segment(documents.sparkSession.sparkContext.broadcast(pieces), samples, decoded), schema)
 
 
 def decode(segmented: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -274,8 +296,11 @@ def decode(segmented: DataFrame, model_file: str | None = None) -> DataFrame:
     pieces, _ = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     table = segmented.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("string")
-    def text(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ids: b"".join(map(table.value.__getitem__, ids)).decode())
+    def joined(batches):
+        join = Joiner(table.value)
+        for batch in batches:
+            lists = batch.column("pieces")
+            cuts = np.append(0, np.cumsum(lists.fill_null([]).value_lengths().to_numpy()))
+            yield batch.append_column("text", join(lists.flatten().to_numpy(), cuts))
 
-    return segmented.withColumn("text", text("pieces"))
+    return segmented.mapInArrow(joined, StructType([*segmented.schema, StructField("text", StringType())]))
