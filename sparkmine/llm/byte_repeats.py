@@ -53,6 +53,6 @@ def without_repeated_bytes(documents: DataFrame, window: int = 100) -> DataFrame
 
     A byte goes if a ``window``-byte string over it also starts earlier: in a smaller doc_id, or before in
     the same document. Strings are judged on the input. Null texts count as empty. Rows that repeat a
-    doc_id with the same text don't count as earlier than each other.
+    doc_id count as documents of their own, one earlier than the other.
     """
     return without_repeats(documents, Bytes(window), _digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")

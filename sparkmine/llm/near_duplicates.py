@@ -140,7 +140,7 @@ def _confirm_blocks(shingle_words: int, percent: int):
             sets += [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         ids, groups, block = (rows[c].to_numpy() for c in ("doc_id", "component_id", "block"))
         bits, bands, sizes = np.stack(rows.bits).view(np.uint64), np.stack(rows.bands), np.array([len(x) for x in sets])
-        band = int(np.flatnonzero(bands[0] == bucket)[0])
+        band = int(np.argmax((bands == bucket).any(0)))
         half, links = bits.shape[1] // PLANES, []
         others = np.flatnonzero(block == j)
         for x in np.flatnonzero(block == i):

@@ -270,10 +270,10 @@ def _score(strings, frequent):
                 grams, offsets = _grams(part, lower)
                 at = np.zeros(len(grams), np.int64) if keys is None else keys.get_indexer(grams)
                 costs = np.full(len(grams), -np.log10(END)) if keys is None else prices[at] if len(prices) else np.zeros(len(grams))
-                costs = np.where(at >= 0, adapt(costs, repeats(grams, offsets, hasher.hasher)), 0)
+                costs = np.where(at >= 0, adapt(costs, repeats(grams, offsets, hasher.hasher)), 0.0)
                 found, hashes = hasher(part)
                 at = words.get_indexer(tx.signed(hashes))
-                sums = [np.concatenate([[0], np.cumsum(x)])[found.offsets] for x in (np.where(at >= 0, logs[at] if len(logs) else 0, 0), at >= 0)]
+                sums = [np.concatenate([[0], np.cumsum(x)])[found.offsets] for x in (np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0), at >= 0)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id")[part.first : part.last],

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm import text as tx
 from sparkmine.llm.storage import stored
-
+from sparkmine.operators.indexing import dense_index
 
 SEGMENT = ["anchor", "content", "doc_id", "at", "windows", "pivot"]
 SEGMENT_TYPES = "anchor long, content long, doc_id long, at int, windows int, pivot int"
@@ -161,9 +161,15 @@ def without_repeats(documents: DataFrame, units: Units, finish, schema: str, car
     """doc_id, the columns to ``carry`` and ``finish(removed, kept)`` for every row.
 
     ``removed`` marks the units of the text that go, ``kept`` are the bytes left; ``schema`` names what
-    ``finish`` makes of them.
+    ``finish`` makes of them. Of rows that repeat a doc_id, or have none, each is a document of its own, in the
+    order of their texts' hashes.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *carry)
+    if not texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+        numbered = dense_index(texts, order, "_number").withColumnsRenamed({"doc_id": "_id", "_number": "doc_id"})
+        found = without_repeats(numbered, units, finish, schema, ("_id", *carry)).drop("doc_id")
+        return found.withColumnRenamed("_id", "doc_id")
     runs = repeated_windows(texts.select("doc_id", "text"), units).groupBy("doc_id").agg(F.collect_set(F.struct("at", "windows")).alias("_found"))
     rows = texts.join(runs, "doc_id", "left")
     carried, names = ["doc_id", *carry], [c.split()[0] for c in schema.split(",")]

@@ -99,7 +99,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").withColumn("_at", F.col("doc_id").cast("double"))
     parts = 4 * shuffle_partitions(documents.sparkSession)
     cuts = sorted(set(docs.approxQuantile("_at", [i / parts for i in range(1, parts)], 0.25 / parts)))
-    splits = [-float("inf"), *cuts, float("inf")]
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     docs = Bucketizer(splits=splits, inputCol="_at", outputCol="part").transform(docs).drop("_at")
     # One row per range, a few for each shuffle partition: safe to broadcast and to sort in one task.
     tops = docs.groupBy("part").agg(F.max("doc_id").alias("doc_id"))

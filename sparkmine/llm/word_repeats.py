@@ -111,7 +111,7 @@ def without_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
 
     A word goes if ``window`` consecutive words over it also start earlier: in a smaller doc_id, or before in
     the same document. Passages are judged on the input; kept words are joined by single spaces. Null texts
-    have no words. Rows that repeat a doc_id with the same text don't count as earlier than each other.
+    have no words. Rows that repeat a doc_id count as documents of their own, one earlier than the other.
     """
     return without_repeats(documents, Words(window), _digest, "n_words long, n_removed long, kept_sha256 string")
 

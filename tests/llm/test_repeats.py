@@ -66,3 +66,14 @@ def test_removed_words_equal_brute_force(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, at int, found int")
     assert without_repeated_bytes(empty).collect() == [] == without_repeated_words(empty).collect()
+
+
+def test_a_repeated_id_is_a_document_of_its_own(spark):
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, long), (1, "other words " + long), (1, long), (2, long + " end"), (None, long), (3, "short")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for cut in (without_repeated_words(frame), without_repeated_bytes(frame)):
+        got = sorted(((r.doc_id or 9), r[1] - r.n_removed) for r in cut.collect())
+        whole = max(n for _, n in got)
+        assert [i for i, _ in got] == [1, 1, 1, 2, 3, 9]
+        assert sum(n == 0 for i, n in got if i == 1) >= 1 and got[-1] == (9, 0) and whole >= 40

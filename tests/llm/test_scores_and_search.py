@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.partial_matching import score_documents
-from sparkmine.llm.quality import quality_scores
+from sparkmine.llm.quality import SHARPNESS, quality_scores, vote
 from sparkmine.llm.simhash import half_edited_fingerprints, within_radius
 from sparkmine.llm.top_products import BLOCK_VECTORS, BLOCKS_A_TASK, scaled_vectors, top_products, with_groups
 from sparkmine.llm.toxicity import fit, hash_words, with_toxicity
@@ -146,3 +146,42 @@ def test_quality_votes(spark):
     rows = made_up_labels(spark, lambda w: [x.upper() + "!!" for x in w], 0)
     got = quality_scores(rows.select("doc_id", "text"), rows, F.col("doc_id") % 5 == 0, label="label").collect()
     assert sum((r.predicted == 1) == (r.doc_id % 4 != 0) for r in got) > 590
+
+
+def test_equal_texts_have_equal_quality_in_any_order(spark):
+    rows = made_up_labels(spark, lambda w: [x.upper() + "!!" for x in w], 0)
+    texts = dict(enumerate([r.text for r in rows.orderBy("doc_id").collect()] + ["Buy now", "a", "", "日本"] * 40))
+    rng, scores, order = random.Random(8), {}, list(texts.items())
+    for _ in range(2):
+        rng.shuffle(order)
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        for r in quality_scores(docs, rows, F.lit(False), label="label").collect():
+            scores.setdefault(texts[r.doc_id], set()).add(r.score)
+    assert len(scores) == 604 and all(len(s) == 1 for s in scores.values())
+
+
+def test_quality_votes_equal_brute_force():
+    rng = np.random.default_rng(9)
+    known, labels = rng.standard_normal((40, 5)), rng.integers(0, 2, 40)
+    known /= np.linalg.norm(known, axis=1, keepdims=True)
+    for query in known + 0.1:
+        near = sorted(((float(query @ k), label) for k, label in zip(known, labels)), reverse=True)[:7]
+        weights = [max(p, 1e-6) ** SHARPNESS for p, _ in near]
+        want = sum(w * label for w, (_, label) in zip(weights, near)) / sum(weights)
+        assert vote(query[None], known, labels, 7)[0] == pytest.approx(want, abs=1e-6)
+
+
+def test_quality_with_one_label_or_none(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None), (3, "other")], "doc_id long, text string")
+    one = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert [r.score for r in quality_scores(docs, one, F.lit(False)).collect()] == [1.0] * 3
+    assert [r.score for r in quality_scores(docs, one.limit(0), F.lit(False)).collect()] == [0.0] * 3
+    assert quality_scores(docs.limit(0), one, F.lit(False)).collect() == []
+
+
+def test_scores_without_anything_to_learn_from(spark):
+    frame = spark.createDataFrame([(2, "some text"), (9, None)], "doc_id long, text string")
+    got = score_documents(frame, F.lit(True)).collect()
+    assert [(r.n_known, r.train_tokens) for r in got] == [(0, 0)] * 2 and all(r.score < 0 for r in got)
+    assert score_documents(frame.limit(0), F.lit(True)).collect() == []
+    assert half_edited_fingerprints(frame.limit(0)).collect() == []
