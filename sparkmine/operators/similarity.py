@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.operators.joins import join_in_blocks
 from sparkmine.session import cut_lineage
 
 PRIME = 2_147_483_647  # 2^31 - 1: hash values are reduced modulo this before a*x + b
@@ -96,7 +97,7 @@ def _prefix_candidates(prefix: DataFrame, size_condition) -> DataFrame:
     cond = F.col("id_1") < F.col("id_2")
     if size_condition is not None:
         cond = cond & size_condition
-    return a.join(b, "member").where(cond).select("id_1", "id_2").distinct()
+    return join_in_blocks(a, b, ["member"]).where(cond).select("id_1", "id_2").distinct()
 
 
 def jaccard_pairs(df: DataFrame, set_col: str, member_col: str, threshold: float = 0.5, min_size: int = 1) -> DataFrame:
@@ -178,9 +179,10 @@ def lsh_bands(signatures: DataFrame, bands: int = 30, rows: int = 2) -> DataFram
 
 def lsh_candidates(banded: DataFrame) -> DataFrame:
     """Distinct pairs sharing a (band, bucket): id_1 < id_2."""
+    banded = cut_lineage(banded)
     a = banded.select(F.col("set_id").alias("id_1"), "band", "bucket")
     b = banded.select(F.col("set_id").alias("id_2"), "band", "bucket")
-    return a.join(b, ["band", "bucket"]).where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
+    return join_in_blocks(a, b, ["band", "bucket"]).where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
 
 
 def lsh_similar_pairs(

@@ -13,13 +13,16 @@ from sparkmine.operators.model import fit_rating_model, model_predict
 from sparkmine.operators.ratings import (
     center_ratings,
     cf_predict,
+    hit_rates,
     item_similarity,
     neighbor_scores,
     rating_means,
+    recommend,
     rmse_by_rule,
 )
 from sparkmine.operators.reviews import pair_ratings, valid_stars
-from sparkmine.plans.common import CURRENT_REVIEWS_SQL, PAIR_RATINGS_SQL, current, ratings
+from sparkmine.plans.common import CURRENT_REVIEWS_SQL, PAIR_RATINGS_SQL, current, ratings, user_business
+from sparkmine.session import cut_lineage
 from sparkmine.sources.files import write_csv
 from sparkmine.sources.tables import read_table
 
@@ -99,6 +102,30 @@ T AS (SELECT user_id, business_id, avg(stars) AS truth FROM V WHERE review_date
     + """SELECT rule, count(*) AS n, sqrt(avg((prediction - truth) ^ 2)) AS rmse FROM PRED GROUP BY rule
 UNION ALL SELECT 'all', count(*), sqrt(avg((prediction - truth) ^ 2)) FROM PRED"""
 )
+_RECOMMEND_SQL = """
+S AS (SELECT h.user_id, w.b1 AS business_id, count(*) AS n, sum(w.weight * h.rating) AS numerator, sum(abs(w.weight)) AS denominator
+      FROM R h JOIN WW w ON w.b2 = h.business_id GROUP BY 1, 2),
+REC AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(numerator / denominator, 10) DESC, business_id) AS INT) AS rank,
+               business_id, numerator / denominator AS prediction
+        FROM S WHERE n >= 5 AND numerator >= 30 AND (user_id, business_id) NOT IN (SELECT (user_id, business_id) FROM C)
+        QUALIFY rank <= 10)
+"""
+BUSINESS_RECOMMENDATIONS_SQL = (
+    f"WITH C AS ({CURRENT_REVIEWS_SQL}), R AS ({PAIR_RATINGS_SQL}), " + _CF_WEIGHTS_SQL.format(pair_condition="") + f", {_RECOMMEND_SQL} SELECT * FROM REC"
+)
+RECOMMENDATION_HIT_RATES_SQL = (
+    f"""WITH A AS ({CURRENT_REVIEWS_SQL}), C AS (SELECT * FROM A WHERE review_date < TIMESTAMPTZ '2021-01-01 00:00:00+00'),
+R AS (SELECT user_id, business_id, avg(stars) AS rating FROM C WHERE stars IN (1, 2, 3, 4, 5) GROUP BY 1, 2), """
+    + _CF_WEIGHTS_SQL.format(pair_condition="")
+    + f""", {_RECOMMEND_SQL},
+L AS (SELECT user_id, business_id FROM A EXCEPT SELECT user_id, business_id FROM C),
+U AS (SELECT DISTINCT user_id FROM REC WHERE user_id IN (SELECT user_id FROM L)),
+H AS (SELECT r.rank, l.user_id IS NOT NULL AS hit FROM REC r LEFT JOIN L l USING (user_id, business_id) WHERE r.user_id IN (SELECT user_id FROM U))
+SELECT CAST(k AS INT) AS k, (SELECT count(*) FROM U) AS users, count(*) AS shown, count(*) FILTER (WHERE hit) AS hits,
+       count(*) FILTER (WHERE hit) / count(*) AS precision,
+       count(*) FILTER (WHERE hit) / (SELECT count(*) FROM L WHERE user_id IN (SELECT user_id FROM U)) AS recall
+FROM range(1, 11) g(k) JOIN H ON rank <= k GROUP BY k"""
+)
 DENSE_BUSINESS_INDEX_SQL = f"""
 SELECT business_id, row_number() OVER (ORDER BY business_id) - 1 AS idx
 FROM (SELECT DISTINCT business_id FROM ({CURRENT_REVIEWS_SQL}) c) b
@@ -194,6 +221,21 @@ def cf_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
     return rmse_by_rule(predicted)
 
 
+def business_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten businesses for each reviewer that they haven't reviewed and are predicted to rate highest."""
+    return recommend(ratings(spark, folder), user_business(spark, folder))
+
+
+def recommendation_hit_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How often recommendations made at the cutoff name a business that the reviewer then reviews."""
+    reviewed = current(spark, folder, ["review_id", "user_id", "business_id", "stars", "review_date"])
+    before = reviewed.where(F.col("review_date") < F.lit(HOLDOUT_CUTOFF))
+    pairs = before.select("user_id", "business_id").distinct()
+    after = reviewed.where(F.col("review_date") >= F.lit(HOLDOUT_CUTOFF)).select("user_id", "business_id").distinct()
+    recommended = cut_lineage(recommend(pair_ratings(before), pairs))
+    return hit_rates(recommended, after.join(pairs, ["user_id", "business_id"], "left_anti"))
+
+
 def dense_business_index_job(spark: SparkSession, folder: str) -> DataFrame:
     ids = current(spark, folder, ["review_id", "business_id"]).select("business_id").distinct()
     return dense_index(ids, ["business_id"], index_col="idx")

@@ -16,6 +16,7 @@ from sparkmine.session import scratch_path
 from sparkmine.sources.files import write_csv
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming.arrivals import ArrivalStream, StreamSettings, hourly_stream
+from sparkmine.streaming.daily import daily_new_keys, weekly_key_estimates
 
 BATCH_SIZE = 100
 FM_SMALL_MODULUS = 997
@@ -33,6 +34,13 @@ SELECT date_trunc('hour', event_at) AS window_start, count(*) AS arrivals, count
        count(*) FILTER (WHERE user_id IS NULL) AS null_keys
 FROM ({_FIRST_DELIVERY_SQL}) f GROUP BY 1
 """
+DAILY_NEW_KEYS_SQL = f"""
+WITH k AS (SELECT user_id, CAST(event_at AS DATE) AS day FROM ({_FIRST_DELIVERY_SQL}) f WHERE user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM k GROUP BY 1)
+SELECT day, count(DISTINCT user_id) AS keys, count(DISTINCT user_id) FILTER (WHERE day = first_day) AS new_keys,
+       count(DISTINCT user_id) FILTER (WHERE day > first_day) AS returning_keys
+FROM k JOIN firsts USING (user_id) GROUP BY 1
+"""
 DISTINCT_GROUND_TRUTH_SQL = f"""
 SELECT batch, count(DISTINCT user_id) AS ground_truth FROM ({ARRIVAL_BATCHES_SQL}) a GROUP BY 1
 """
@@ -108,6 +116,16 @@ def hourly_distinct_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_stream(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "hourly-stream"))
 
 
+def daily_new_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the keys of the stream that are new and those seen on an earlier day."""
+    return daily_new_keys(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "daily-keys"))
+
+
+def weekly_key_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, an estimate of the distinct keys of the last seven days."""
+    return weekly_key_estimates(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "weekly-keys"))
+
+
 def reservoir_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return sk.reservoir_sample(numbered_arrivals(spark, folder))
 

@@ -1,9 +1,13 @@
 """Collaborative filtering and feature builders on the worked examples."""
 
+import random
+
 import pytest
 
+from compare import assert_same
 from sparkmine.operators import features as feat
-from sparkmine.operators.ratings import cf_predict, item_similarity
+from sparkmine.operators.ratings import cf_predict, hit_rates, item_similarity, recommend
+from sparkmine.plans import ratings as plans
 
 NEIGHBOURS = [f"N{i}" for i in range(1, 7)]
 
@@ -86,3 +90,35 @@ def test_scoring_defaults_for_unknown_entities(spark):
     assert rows[1][:6] == [5.0, 5.0, 5.0, 5.0, 5.0, 3.75]
     assert rows[2][:17] == feat.USER_DEFAULTS
     assert rows[2][17:] == feat.BUSINESS_DEFAULTS
+
+
+def test_recommendations_are_the_best_weighted_predictions(spark):
+    rng = random.Random(3)
+    rows = {(f"u{u}", f"b{b}"): 1.0 + u % 4 + rng.randint(0, 1) for u in range(25) for b in rng.sample(range(16), rng.choice([3, 7, 11]))}
+    rows |= {(f"t{u}", b): 5.0 - u for u in range(3) for b in ("b1", "b2", "twin1", "twin2")}  # twins have equal raters
+    ratings = spark.createDataFrame([(*p, r) for p, r in rows.items()], "user_id string, business_id string, rating double")
+    unrated = [("u0", "b3"), ("u1", "b5")]  # reviewed without valid stars
+    reviewed = spark.createDataFrame([*rows, *unrated], "user_id string, business_id string")
+    users, items = sorted({u for u, _ in rows}), sorted({b for _, b in rows})
+    asked = [(u, b) for u in users for b in items if (u, b) not in rows and (u, b) not in unrated]
+    answers = cf_predict(ratings, spark.createDataFrame(asked, "user_id string, business_id string"), ["user_id", "business_id"]).where("rule = 'weighted'")
+    want = {}
+    for r in answers.collect():
+        want.setdefault(r.user_id, []).append((-round(r.prediction, 10), r.business_id))
+    got = recommend(ratings, reviewed, k=3).collect()
+    assert {(r.user_id, r["rank"], r.business_id) for r in got} == {(u, k, b) for u, x in want.items() for k, (_, b) in enumerate(sorted(x)[:3], 1)}
+    assert len(got) > 20 and all(r.prediction == pytest.approx(-dict((b, p) for p, b in want[r.user_id])[r.business_id]) for r in got)
+
+
+def test_hit_rates_by_hand(spark):
+    shown = [("a", 1, "x", 5.0), ("a", 2, "y", 4.0), ("b", 1, "x", 5.0), ("c", 1, "z", 5.0)]
+    recommended = spark.createDataFrame(shown, "user_id string, rank int, business_id string, prediction double")
+    later = spark.createDataFrame([("a", "y"), ("a", "q"), ("b", "x"), ("b", "x"), ("d", "x")], "user_id string, business_id string")
+    got = [tuple(r) for r in hit_rates(recommended, later, k=3).orderBy("k").collect()]
+    assert got == [(1, 2, 2, 1, 1 / 2, 1 / 3), (2, 2, 3, 2, 2 / 3, 2 / 3), (3, 2, 3, 2, 2 / 3, 2 / 3)]
+    assert hit_rates(recommended, later.where("user_id = 'd'")).collect() == []
+
+
+def test_recommendations_and_hit_rates_match_their_sql(spark, sf01):
+    assert_same(plans.business_recommendations_job(spark, sf01), sf01, plans.BUSINESS_RECOMMENDATIONS_SQL)
+    assert_same(plans.recommendation_hit_rates_job(spark, sf01), sf01, plans.RECOMMENDATION_HIT_RATES_SQL)
