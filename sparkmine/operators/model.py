@@ -1,10 +1,47 @@
-"""Boosted regression trees on the 43 rating features (Spark ML GBTRegressor, squared error)."""
+"""Boosted regression trees on the 43 rating features: Spark ML fits each tree, this module boosts them.
+
+The model starts from the mean label, and every tree, the first one too, moves predictions by the learning rate
+times what it found in the errors left so far. Fitted trees are small and become column expressions, so both the
+next errors and predictions are plain column work.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.session import cut_lineage
+
+#: Trees after which the plan behind the errors is cut.
+ROUNDS_A_PLAN = 10
+
+
+def tree_expression(node) -> str:
+    """SQL for a fitted tree's value, from its root node, over the array column features."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return f"{node.prediction()!r}D"
+    split = node.split()
+    left, right = tree_expression(node.leftChild()), tree_expression(node.rightChild())
+    return f"IF(features[{split.featureIndex()}] <= {split.threshold()!r}D, {left}, {right})"
+
+
+@dataclass
+class BoostedTrees:
+    """``base`` plus ``rate`` times the value of each tree; ``importances`` are those of the features, over all trees."""
+
+    base: float
+    rate: float
+    trees: list[str] = field(default_factory=list)
+    importances: np.ndarray | None = None
+
+    def prediction(self) -> Column:
+        return sum((F.lit(self.rate) * F.expr(t) for t in self.trees), F.lit(self.base))
+
 
 def fit_rating_model(
     train: DataFrame,
@@ -14,28 +51,35 @@ def fit_rating_model(
     seed: int = 553,
     min_rows_per_node: int = 50,
     min_gain: float = 0.01,
-):
-    """Fit boosted trees to ``label`` from the ``features`` array column.
+) -> BoostedTrees:
+    """Fit boosted trees to ``label`` from the ``features`` array column, by squared error.
 
     A split must keep ``min_rows_per_node`` rows on each side and lower the squared error by at
     least ``min_gain``; on weakly informative features this keeps a hundred trees from fitting
-    noise, so held-out error stays at or below that of predicting the mean.
+    noise, so held-out error stays at or below that of predicting the mean. Fitting ends early when
+    no split is left that does: every further tree would be the same constant, close to 0.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
-
-    data = train.select(array_to_vector("features").alias("_fv"), F.col("label").cast("double").alias("label"))
-    learner = GBTRegressor(
-        featuresCol="_fv", labelCol="label", maxDepth=depth, stepSize=rate, maxIter=trees,
-        lossType="squared", seed=seed, maxBins=64,
+    base = float(train.agg(F.avg("label")).first()[0] or 0.0)
+    learner = DecisionTreeRegressor(
+        featuresCol="_vector", labelCol="_error", maxDepth=depth, seed=seed, maxBins=64,
         minInstancesPerNode=min_rows_per_node, minInfoGain=min_gain,
     )
-    return learner.fit(data)
+    model, gains = BoostedTrees(base, rate), []
+    rows = cut_lineage(train.select("features", array_to_vector("features").alias("_vector"), (F.col("label") - F.lit(base)).cast("double").alias("_error")))
+    if rows.isEmpty():
+        return model
+    for i in range(1, trees + 1):
+        fitted = learner.fit(rows)
+        if fitted.numNodes == 1:
+            break
+        model.trees.append(tree_expression(fitted._call_java("rootNode")))
+        gains.append(fitted.featureImportances.toArray())
+        left = rows.withColumn("_error", F.col("_error") - F.lit(rate) * F.expr(model.trees[-1]))
+        rows = cut_lineage(left) if i % ROUNDS_A_PLAN == 0 else left
+    model.importances = np.mean(gains, axis=0) if gains else None
+    return model
 
 
-def model_predict(model, scoring: DataFrame, keep: list[str]) -> DataFrame:
+def model_predict(model: BoostedTrees, scoring: DataFrame, keep: list[str]) -> DataFrame:
     """Score the ``features`` array of every row; returns ``keep`` columns and ``prediction``."""
-    from pyspark.ml.functions import array_to_vector
-
-    scored = model.transform(scoring.withColumn("_fv", array_to_vector("features")))
-    return scored.select(*keep, F.col("prediction").cast("double").alias("prediction"))
+    return scoring.select(*keep, model.prediction().alias("prediction"))

@@ -270,8 +270,8 @@ def rating_model_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_rating_model(train)
     fitted = model_predict(model, train, ["label"])
     rmse = fitted.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
-    importances = model.featureImportances.toArray().tolist()
-    rows = [(i, name, float(importances[i]), model.getNumTrees, float(rmse)) for i, name in enumerate(feat.FEATURE_NAMES)]
+    importances = [0.0] * len(feat.FEATURE_NAMES) if model.importances is None else model.importances.tolist()
+    rows = [(i, name, importances[i], len(model.trees), float(rmse)) for i, name in enumerate(feat.FEATURE_NAMES)]
     return spark.createDataFrame(rows, "feature_index int, feature string, importance double, trees int, train_rmse double")
 
 
