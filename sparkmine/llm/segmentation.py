@@ -114,7 +114,7 @@ class Lattices:
             # Totals of long words are large, so they are added in double precision.
             weight = score[nodes, : len(ahead)] + np.where(ahead < k, total[nodes[:, None] + ahead], 0)
             top = weight.max(1)
-            weight = np.exp(weight - top[:, None])
+            weight = np.exp((weight - top[:, None]).astype(np.float32))
             sums = weight.sum(1)
             total[nodes] = top + np.log(sums)
             self.chance[nodes, : len(ahead)] = weight / sums[:, None]
@@ -146,7 +146,11 @@ class Search:
         sums = np.cumsum(chance, axis=1)
         text = self.text[at]
         goal = uniform(self.keys[text], at - self.offsets[text], use) * sums[:, -1]
-        return np.minimum((sums <= goal[:, None]).sum(1), self.lattices.longest - 1 - np.argmax(chance[:, ::-1] > 0, axis=1)) + 1
+        turn = (sums <= goal[:, None]).sum(1)
+        # Rounding may take a goal to the whole sum, past the last piece.
+        past = np.flatnonzero(turn == self.lattices.longest)
+        turn[past] = self.lattices.longest - 1 - np.argmax(chance[past, ::-1] > 0, axis=1)
+        return turn + 1
 
     def _walk(self, at: np.ndarray, use: int) -> tuple[np.ndarray, np.ndarray]:
         """Steps from each start to the end of its word."""
@@ -162,14 +166,17 @@ class Search:
         """A path's table, its texts' log probabilities, and the noisy values of its open sets."""
         order = np.argsort(at)
         at, size, barred = at[order], size[order], barred[order]
-        chance = self.lattices.chance[self.node_at[at]].astype(np.float64)
-        log_chance = np.log(chance[np.arange(len(at)), size - 1])
+        chance, row = self.lattices.chance[self.node_at[at]], np.arange(len(at))
+        log_chance = np.log(chance[row, size - 1].astype(np.float64))
         text = self.text[at]
         sums = np.concatenate([[0], np.cumsum(log_chance)])
         cuts = np.searchsorted(at, self.offsets)
+        chance[row, size - 1] = 0
+        more = np.flatnonzero(barred)
+        chance[more] = np.where(barred[more, None] >> self.slots & 1, 0, chance[more])
         barred = barred | 1 << size - 1
         with np.errstate(divide="ignore"):
-            rest = np.log(np.where(barred[:, None] >> self.slots & 1, 0, chance).sum(1))
+            rest = np.log(chance.sum(1, dtype=np.float64))
         mass = sums[:-1] - sums[cuts[text]] + rest
         noise = np.log(-np.log(uniform(self.keys[text], at - self.offsets[text], use)))
         noisy = -np.logaddexp(-bound[text], noise - mass)
