@@ -91,11 +91,9 @@ class Lattices:
         self.first = np.cumsum(size) - size
         left = np.repeat(size, size) - (np.arange(size.sum()) - np.repeat(self.first, size))
         begin = np.repeat(ends, size) - left
-        found = []
+        found, first_pair = [], np.append(pairs, 0)[begin]
         for n, opening in enumerate(vocabulary.opening[1:], 1):
-            fits = np.flatnonzero(left >= n)
-            if n > 1:
-                fits = fits[opening[pairs[begin[fits]]]]
+            fits = np.flatnonzero(opening[first_pair] & (left >= n)) if n > 1 else np.arange(len(left))
             at = vocabulary.table.get_indexer(tx.signed(hashes(begin[fits], begin[fits] + n)))
             if (at >= 0).any():
                 found.append((n, fits[at >= 0], at[at >= 0]))
@@ -106,19 +104,22 @@ class Lattices:
             self.piece[fits, n - 1], score[fits, n - 1] = vocabulary.ids[at], vocabulary.scores[at]
         self.chance = np.zeros((len(left), self.longest), np.float32)
         total = np.zeros(len(left) + self.longest + 1)
-        by_left = np.argsort(left, kind="stable")
+        # Short numbers are sorted in linear time.
+        by_left = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
         cuts = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
         lengths = np.arange(1, self.longest + 1)
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]), 1):
             nodes, ahead = by_left[a:b], lengths[:k]
             # Totals of long words are large, so they are added in double precision.
             weight = score[nodes, : len(ahead)] + np.where(ahead < k, total[nodes[:, None] + ahead], 0)
-            top = weight.max(1)
+            top = weight[:, 0].copy()
+            for column in weight.T[1:]:  # far faster than a maximum along short rows
+                np.maximum(top, column, out=top)
             weight = np.exp((weight - top[:, None]).astype(np.float32))
             sums = weight.sum(1)
             total[nodes] = top + np.log(sums)
             self.chance[nodes, : len(ahead)] = weight / sums[:, None]
-        self.left = left
+        self.left, self.sums = left, self.chance.sum(1, dtype=np.float64)
 
 
 def uniform(key: np.ndarray, place: np.ndarray, use: int) -> np.ndarray:
@@ -166,17 +167,18 @@ class Search:
         """A path's table, its texts' log probabilities, and the noisy values of its open sets."""
         order = np.argsort(at)
         at, size, barred = at[order], size[order], barred[order]
-        chance, row = self.lattices.chance[self.node_at[at]], np.arange(len(at))
-        log_chance = np.log(chance[row, size - 1].astype(np.float64))
+        node = self.node_at[at]
+        own = self.lattices.chance[node, size - 1].astype(np.float64)
         text = self.text[at]
-        sums = np.concatenate([[0], np.cumsum(log_chance)])
+        sums = np.concatenate([[0], np.cumsum(log_chance := np.log(own))])
         cuts = np.searchsorted(at, self.offsets)
-        chance[row, size - 1] = 0
-        more = np.flatnonzero(barred)
-        chance[more] = np.where(barred[more, None] >> self.slots & 1, 0, chance[more])
+        # Where little but the chosen piece is left, or others are ruled out, the rest is added up piece by piece.
+        rest = self.lattices.sums[node] - own
+        some = np.flatnonzero((rest < 1e-9) | (barred != 0))
         barred = barred | 1 << size - 1
+        rest[some] = np.where(barred[some, None] >> self.slots & 1, 0, self.lattices.chance[node[some]]).sum(1, dtype=np.float64)
         with np.errstate(divide="ignore"):
-            rest = np.log(chance.sum(1, dtype=np.float64))
+            rest = np.log(rest)
         mass = sums[:-1] - sums[cuts[text]] + rest
         noise = np.log(-np.log(uniform(self.keys[text], at - self.offsets[text], use)))
         noisy = -np.logaddexp(-bound[text], noise - mass)
