@@ -1,7 +1,7 @@
 """Result writers: headed CSV and plain text reports, plus side tables.
 
-Reports that must be one file in a given order are sorted in parallel and then concatenated
-by ``coalesce(1)``, which keeps the range-sorted partitions in order without another shuffle.
+Reports are sorted and written in parallel, as a folder of part files. The files follow each other in the report's
+order by name: the last row of one comes before the first row of the next.
 """
 
 from __future__ import annotations
@@ -16,28 +16,26 @@ def write_csv(
     columns: list[str | Column],
     order_by: list[str | Column],
     header: list[str] | None = None,
-    single_file: bool = True,
 ) -> None:
-    """Write ``columns`` of ``df`` as headed CSV ordered by ``order_by``.
+    """Write ``columns`` of ``df`` as CSV part files ordered by ``order_by``, each with the header.
 
-    ``header`` renames the columns in the file (for names such as ``Ground Truth``).
+    ``header`` renames the columns in the files (for names such as ``Ground Truth``).
     """
     out = df.orderBy(*order_by).select(*columns)
     if header:
         out = out.toDF(*header)
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, line: Column, order_by: list[str | Column], header: str | None = None) -> None:
-    """Write one text line per row in ``order_by`` order as a single text file."""
-    out = df.orderBy(*order_by).select(line.alias("value"))
+    """Write one text line per row as part files ordered by ``order_by``; ``header`` is the first line of the first."""
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    out = df.select(F.lit(1).alias("_place"), line.alias("value"), *[c.alias(f"_by_{i}") for i, c in enumerate(order)])
     if header is not None:
-        spark = df.sparkSession
-        head = spark.createDataFrame([(header,)], "value string")
-        out = head.unionByName(out)
-    out.coalesce(1).write.mode("errorifexists").text(path)
+        head = df.sparkSession.createDataFrame([(0, header)], "_place int, value string")
+        out = head.unionByName(out, allowMissingColumns=True)
+    by = [c for c in out.columns if c != "value"]
+    out.orderBy(*by).select("value").write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
