@@ -17,6 +17,7 @@ from sparkmine.sources.files import write_csv
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming.arrivals import ArrivalStream, StreamSettings, hourly_stream
 from sparkmine.streaming.daily import daily_new_keys, weekly_key_estimates
+from sparkmine.streaming.sessions import key_sessions
 
 BATCH_SIZE = 100
 FM_SMALL_MODULUS = 997
@@ -34,6 +35,12 @@ SELECT date_trunc('hour', event_at) AS window_start, count(*) AS arrivals, count
        count(*) FILTER (WHERE user_id IS NULL) AS null_keys
 FROM ({_FIRST_DELIVERY_SQL}) f GROUP BY 1
 """
+KEY_SESSIONS_SQL = f"""
+WITH k AS (SELECT user_id, event_at FROM ({_FIRST_DELIVERY_SQL}) f WHERE user_id IS NOT NULL),
+s AS (SELECT *, coalesce(event_at - lag(event_at) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM k WINDOW w AS (PARTITION BY user_id ORDER BY event_at)),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY event_at) AS session FROM s)
+SELECT user_id, min(event_at) AS session_start, max(event_at) AS session_end, count(*) AS arrivals FROM n GROUP BY user_id, session
+"""
 DAILY_NEW_KEYS_SQL = f"""
 WITH k AS (SELECT user_id, CAST(event_at AS DATE) AS day FROM ({_FIRST_DELIVERY_SQL}) f WHERE user_id IS NOT NULL),
 firsts AS (SELECT user_id, min(day) AS first_day FROM k GROUP BY 1)
@@ -121,6 +128,11 @@ def daily_new_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_new_keys(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "daily-keys"))
 
 
+def key_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's sessions: runs of arrivals without a pause of more than 30 minutes."""
+    return key_sessions(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "key-sessions"))
+
+
 def weekly_key_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, an estimate of the distinct keys of the last seven days."""
     return weekly_key_estimates(spark, table_path(folder, "key_arrivals"), scratch_path(spark, "weekly-keys"))

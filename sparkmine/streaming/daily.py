@@ -22,22 +22,22 @@ ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class FirstDelivery(StatefulProcessor):
-    """Keeps the earliest delivery of each arrival and gives the change (user_id, day, change) that it makes.
+    """Keeps the earliest delivery of each arrival and gives the change (user_id, at, change) that it makes.
 
     If an earlier delivery turns up after a later one, the later one is taken back.
     """
 
     def init(self, handle) -> None:
-        self.first = handle.getValueState("first", "arrived long, day int, user_id string")
+        self.first = handle.getValueState("first", "arrived long, at long, user_id string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        earliest = min(((r["arrived"], r["day"], r["user_id"]) for r in rows), key=lambda r: r[0])
+        earliest = min(((r["arrived"], r["at"], r["user_id"]) for r in rows), key=lambda r: r[0])
         old = self.first.get() if self.first.exists() else None
         if old is None or earliest[0] < old[0]:
             self.first.update(earliest)
             for delivery, change in ((old, -1), (earliest, 1)):
                 if delivery is not None and delivery[2] is not None:
-                    yield Row(user_id=delivery[2], day=delivery[1], change=change)
+                    yield Row(user_id=delivery[2], at=delivery[1], change=change)
 
     def close(self) -> None:
         pass
@@ -70,7 +70,7 @@ class KeyDays(StatefulProcessor):
 
 
 @contextmanager
-def _state_by_key(spark: SparkSession):
+def state_by_key(spark: SparkSession):
     """State by key with several values needs the RocksDB state store."""
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKS_DB)
@@ -80,7 +80,7 @@ def _state_by_key(spark: SparkSession):
         spark.conf.set(STATE_STORE, before)
 
 
-def _run(changes: DataFrame, state: str, name: str, mode: str) -> str:
+def run_changes(changes: DataFrame, state: str, name: str, mode: str) -> str:
     """Write each micro-batch's ``changes`` to a folder of its own under the returned table, until all input is read."""
     table = f"{state.rstrip('/')}/{name}"
 
@@ -92,9 +92,15 @@ def _run(changes: DataFrame, state: str, name: str, mode: str) -> str:
     return table
 
 
-def event_day() -> F.Column:
-    """Days from 1970 to the UTC date of event_at."""
-    return F.floor(F.unix_micros("event_at") / F.lit(86_400_000_000)).cast("int")
+def day_of(micros: F.Column) -> F.Column:
+    """Days from 1970 to the UTC date of a time in microseconds."""
+    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+
+
+def counted_arrivals(stream: DataFrame) -> DataFrame:
+    """Changes to the arrivals with a key, of which only the earliest delivery counts: user_id, at (microseconds), change."""
+    stream = stream.select("arrival_id", F.unix_micros("arrived_at").alias("arrived"), F.unix_micros("event_at").alias("at"), "user_id")
+    return stream.groupBy("arrival_id").transformWithState(FirstDelivery(), "user_id string, at long, change int", "append", "none")
 
 
 def daily_new_keys(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -105,11 +111,10 @@ def daily_new_keys(spark: SparkSession, source: str, state: str, files_per_trigg
     may move its key's first day back.
     """
     stream = read_arrival_stream(spark, source, files_per_trigger)
-    stream = stream.select("arrival_id", F.unix_micros("arrived_at").alias("arrived"), event_day().alias("day"), "user_id")
-    with _state_by_key(spark):
-        moves = stream.groupBy("arrival_id").transformWithState(FirstDelivery(), "user_id string, day int, change int", "append", "none")
+    with state_by_key(spark):
+        moves = counted_arrivals(stream).select("user_id", day_of(F.col("at")).alias("day"), "change")
         changes = moves.groupBy("user_id").transformWithState(KeyDays(), "day int, keys long, new_keys long", "append", "none")
-        table = _run(changes, state, "day-changes", "append")
+        table = run_changes(changes, state, "day-changes", "append")
     days = spark.read.schema("day int, keys long, new_keys long").parquet(table).groupBy("day").agg(F.sum("keys").alias("keys"), F.sum("new_keys").alias("new_keys"))
     return days.where("keys > 0").select(F.date_from_unix_date("day").alias("day"), "keys", "new_keys", (F.col("keys") - F.col("new_keys")).alias("returning_keys"))
 
@@ -122,9 +127,9 @@ def weekly_key_estimates(spark: SparkSession, source: str, state: str, files_per
     Reads what is new in ``source`` since the last run with the same ``state`` folder.
     """
     stream = read_arrival_stream(spark, source, files_per_trigger).where("user_id is not null")
-    hashed = stream.select(event_day().alias("day"), F.posexplode(sk.hash_buckets(F.col("user_id"), sk.FM_HASHES, sk.PRIME)).alias("hash", "_value"))
+    hashed = stream.select(day_of(F.unix_micros("event_at")).alias("day"), F.posexplode(sk.hash_buckets(F.col("user_id"), sk.FM_HASHES, sk.PRIME)).alias("hash", "_value"))
     registers = hashed.groupBy("day", "hash").agg(F.max(sk.trailing_zeros(F.col("_value"))).alias("zeros"))
-    table = _run(registers, state, "day-registers", "update")
+    table = run_changes(registers, state, "day-registers", "update")
     latest = spark.read.schema("day int, hash int, zeros int").parquet(table)
     seen = latest.select("day").distinct()
     spread = latest.withColumn("day", F.explode(F.sequence("day", F.col("day") + days - 1))).join(seen, "day")
