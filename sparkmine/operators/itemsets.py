@@ -252,6 +252,51 @@ def closed_itemsets(baskets: DataFrame, support: int) -> DataFrame:
     return named.select("items", F.size("items").alias("size"), F.col("n").alias("support"))
 
 
+def association_rules(frequent: DataFrame, baskets: int, confidence: float = 0.5) -> DataFrame:
+    """Rules from all frequent itemsets of a number of ``baskets``: antecedent, consequent, support, confidence, lift.
+
+    A set gives a rule for each of its items: baskets that hold the others hold this one too, in at least a share
+    ``confidence`` of cases. Every part of a frequent set is frequent, so all counts are there to be joined.
+    """
+    frequent = cut_lineage(frequent.select(F.sort_array("items").alias("items"), "support"))
+    rules = frequent.where(F.size("items") > 1).select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    rules = rules.join(frequent.select(F.col("items").alias("antecedent"), F.col("support").alias("_before")), "antecedent")
+    rules = rules.withColumn("confidence", F.col("support") / F.col("_before")).where(F.col("confidence") >= confidence)
+    alone = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("support").alias("_alone"))
+    lift = F.col("confidence") * baskets / F.col("_alone")
+    return rules.join(alone, "consequent").select("antecedent", "consequent", "support", "confidence", lift.alias("lift"))
+
+
+def frequent_sequences(steps: DataFrame, support: int) -> DataFrame:
+    """Item sequences that at least ``support`` followers took in order: items, followers.
+
+    ``steps`` has follower, day and item; each item of a sequence comes on a later day than the one before. A round
+    makes the sequences one item longer. For each follower only the earliest day on which a sequence can end is
+    kept, as whatever follows a later end follows the earliest one too.
+    """
+    days = steps.groupBy("follower", "item").agg(F.collect_set("day").alias("days"))
+    common = written(days.groupBy("item").agg(F.count("*").alias("followers")).where(F.col("followers") >= support))
+    days = written(days.join(common.select("item"), "item"))
+    known = common.select(F.array("item").alias("items"), "followers", "item", F.monotonically_increasing_id().alias("id"))
+    known = written(known)
+    ends = days.join(known, "item").select("follower", "id", F.array_min("days").alias("end"))
+    found = []
+    while not known.isEmpty():
+        found.append(known.select("items", "followers"))
+        later = F.array_min(F.filter("days", lambda day: day > F.col("end")))
+        reached = ends.join(days, "follower").select("follower", "id", "item", later.alias("end")).where("end is not null")
+        reached = written(reached)
+        counts = reached.groupBy("id", "item").agg(F.count("*").alias("followers")).where(F.col("followers") >= support)
+        longer = counts.join(known.select("id", "items"), "id").withColumn("next", F.monotonically_increasing_id())
+        longer = written(longer)
+        ends = reached.join(longer.select("id", "item", "next"), ["id", "item"]).select("follower", F.col("next").alias("id"), "end")
+        known = longer.select(F.concat("items", F.array("item")).alias("items"), "followers", F.col("next").alias("id"))
+    if not found:
+        return known.select("items", "followers")
+    return reduce(DataFrame.unionByName, found)
+
+
 def itemset_report(frequent: DataFrame) -> DataFrame:
     """Number the sets from 1 by size, then by items compared element-wise as text."""
     ranked = dense_index(frequent, ["size", "items"], index_col="position", start=1)

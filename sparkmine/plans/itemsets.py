@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators.itemsets import (
+    association_rules,
     build_baskets,
     closed_itemsets,
     default_support,
     filter_baskets,
     frequent_itemsets,
+    frequent_sequences,
     itemset_report,
     son_candidates,
 )
@@ -40,6 +42,26 @@ GROUP BY 1, 2
 """
 
 
+# DuckDB: product sequences of 1% of the customers (at least 4), one step a row and one more day each.
+FREQUENT_PURCHASE_SEQUENCES_SQL = """
+WITH RECURSIVE raw AS (
+  SELECT DISTINCT customer_id AS c, try_strptime(txn_date, '%-m/%-d/%Y') AS d,
+         CASE WHEN ltrim(product_id, '0') = '' THEN '0' ELSE ltrim(product_id, '0') END AS p
+  FROM retail_lines WHERE customer_id IS NOT NULL),
+l AS (SELECT * FROM raw WHERE d IS NOT NULL),
+s AS (SELECT greatest(4, ceil(count(DISTINCT c) * 0.01)) AS least FROM l),
+followed(c, products, d) AS (
+  SELECT c, [p], min(d) FROM l GROUP BY c, p
+  UNION ALL
+  SELECT * FROM (
+    SELECT f.c, list_append(f.products, l.p) AS products, min(l.d) AS d
+    FROM followed f JOIN l ON l.c = f.c AND l.d > f.d GROUP BY 1, 2)
+  QUALIFY count(*) OVER (PARTITION BY products) >= (SELECT least FROM s))
+SELECT products, len(products) AS length, count(*) AS customers FROM followed
+GROUP BY products HAVING count(*) >= (SELECT least FROM s)
+"""
+
+
 def normalised_product(col: str = "product_id"):
     """A product id read as a whole number and written without leading zeros."""
     return F.regexp_replace(F.trim(F.col(col)), r"^0+(?=[0-9])", "")
@@ -74,6 +96,41 @@ def frequent_retail_itemsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_retail_itemsets(spark, folder)
 
 
+def retail_association_rules(
+    spark: SparkSession, folder: str, more_than: int = 4, support: int | None = None, confidence: float = 0.5
+) -> DataFrame:
+    """Rules between products from the sets in at least ``support`` kept baskets (default 1% of them, rounded up)."""
+    baskets = retail_baskets(spark, folder, more_than).select("items").cache()
+    s = support if support is not None else default_support(baskets)
+    return association_rules(frequent_itemsets(baskets, s), baskets.count(), confidence)
+
+
+def retail_association_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What else baskets with certain products hold in at least half of cases."""
+    return retail_association_rules(spark, folder)
+
+
+def purchase_steps(lines: DataFrame) -> DataFrame:
+    """(follower, day, item) of the receipt lines with a customer and a day written M/D/YYYY."""
+    day = F.when(F.col("txn_date").rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date("txn_date", "M/d/yyyy"))
+    steps = lines.select(F.col("customer_id").alias("follower"), day.alias("day"), normalised_product().alias("item"))
+    return steps.where("follower is not null and day is not null")
+
+
+def frequent_purchase_sequences(spark: SparkSession, folder: str, support: int | None = None) -> DataFrame:
+    """Product sequences that at least ``support`` customers bought on later and later days (default 1% of them)."""
+    steps = purchase_steps(read_table(spark, folder, "retail_lines"))
+    s = support if support is not None else default_support(steps.select("follower").distinct())
+    return frequent_sequences(steps, s).select(
+        F.col("items").alias("products"), F.size("items").alias("length"), F.col("followers").alias("customers")
+    )
+
+
+def frequent_purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers buy on later visits."""
+    return frequent_purchase_sequences(spark, folder)
+
+
 def frequent_itemset_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return itemset_report(frequent_retail_itemsets(spark, folder))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import features as feat
+from sparkmine.operators.history import rating_history
 from sparkmine.operators.indexing import dense_index
 from sparkmine.operators.model import fit_rating_model, model_predict
 from sparkmine.operators.ratings import (
@@ -204,6 +205,27 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     write_csv(predictions, path, ["user_id", "business_id", "prediction"], ["request_id"])
 
 
+_KNOWN_RATINGS_SQL = """
+SELECT t.review_id, count(*) AS n, avg(v.stars) AS mean FROM t JOIN v
+ON v.{side}_id = t.{side}_id AND v.review_id <> t.review_id AND v.ingested_at < t.review_date AND coalesce(v.until >= t.review_date, true)
+WHERE v.stars IN (1, 2, 3, 4, 5) GROUP BY 1
+"""
+# DuckDB: the other ratings known of each review's user and business when it was written.
+RATING_HISTORY_FEATURES_SQL = f"""
+WITH d AS (SELECT DISTINCT review_id, ingested_at, review_date, user_id, business_id, stars FROM reviews),
+v AS (SELECT *, lead(ingested_at) OVER (PARTITION BY review_id ORDER BY ingested_at) AS until FROM d),
+t AS (SELECT * FROM v WHERE until IS NULL AND stars IN (1, 2, 3, 4, 5)),
+u AS ({_KNOWN_RATINGS_SQL.format(side="user")}), b AS ({_KNOWN_RATINGS_SQL.format(side="business")})
+SELECT review_id, stars AS label, coalesce(u.n, 0) AS user_n, u.mean AS user_mean, coalesce(b.n, 0) AS business_n, b.mean AS business_mean
+FROM t LEFT JOIN u USING (review_id) LEFT JOIN b USING (review_id)
+"""
+
+
+def rating_history_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's stars with the ratings known of its user and business when it was written."""
+    return rating_history(read_table(spark, folder, "reviews"))
+
+
 def _split_valid(spark: SparkSession, folder: str):
     cur = current(spark, folder, ["review_id", "user_id", "business_id", "stars", "review_date"])
     valid = cur.where(valid_stars())

@@ -1,19 +1,25 @@
 """Frequent itemsets: the worked example, agreement of the three miners, and brute force."""
 
+import datetime as dt
 import itertools
 import random
 
 import pytest
 
+from compare import assert_same
 from sparkmine.operators.itemsets import (
+    apriori,
+    association_rules,
     build_baskets,
     closed_itemsets,
     filter_baskets,
     frequent_itemsets,
+    frequent_sequences,
     itemset_report,
     itemset_support,
     son_candidates,
 )
+from sparkmine.plans import itemsets as itemset_plans
 
 EXAMPLE = [["100", "101", "102"], ["100", "101", "98"], ["100", "101", "102", "98"], ["101", "102"], ["98", "98"]]
 EXPECTED = {("100",): 3, ("101",): 4, ("102",): 3, ("98",): 3, ("100", "101"): 3, ("101", "102"): 3}
@@ -105,3 +111,52 @@ def test_closed_sets_of_equal_baskets_and_of_none(spark):
     df = baskets_df(spark, [items] * 5)
     assert as_dict(closed_itemsets(df, 2)) == {tuple(items): 5}
     assert closed_itemsets(df, 6).collect() == []
+
+
+def test_rules_match_brute_force(spark):
+    rng = random.Random(8)
+    baskets = [set(rng.sample("abcdefg", rng.randint(1, 5))) for _ in range(60)]
+    df = spark.createDataFrame([(sorted(b),) for b in baskets], "items array<string>")
+    got = association_rules(apriori(df, 4), len(baskets), 0.5).collect()
+
+    def n(items):
+        return sum(set(items) <= b for b in baskets)
+
+    want = {}
+    for size in range(2, 6):
+        for items in itertools.combinations("abcdefg", size):
+            for b in items:
+                rest = tuple(x for x in items if x != b)
+                if n(items) >= 4 and n(items) / n(rest) >= 0.5:
+                    want[rest, b] = (n(items), n(items) / n(rest), n(items) / n(rest) * 60 / n(b))
+    assert {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, pytest.approx(r.lift)) for r in got} == want and len(got) > 10
+
+
+def test_sequences_match_brute_force(spark):
+    rng = random.Random(3)
+    steps = [(f, day, item) for f in range(12) for day in range(5) for item in rng.sample("abcd", rng.randint(0, 3))]
+    steps += steps[:9]  # repeated lines
+
+    def follows(f, items):
+        end = -1
+        for item in items:
+            end = min((d for g, d, i in steps if (g, i) == (f, item) and d > end), default=None)
+            if end is None:
+                return False
+        return True
+
+    want = {items: n for size in range(1, 6) for items in itertools.product("abcd", repeat=size) if (n := sum(follows(f, items) for f in range(12))) >= 4}
+    got = frequent_sequences(spark.createDataFrame(steps, "follower int, day int, item string"), 4).collect()
+    assert {tuple(r["items"]): r.followers for r in got} == want and len(got) == len(want) > 20
+    assert frequent_sequences(spark.createDataFrame([], "follower int, day int, item string"), 4).count() == 0
+
+
+def test_purchase_steps_drop_faulty_days(spark):
+    # Made-up receipt lines with days that don't exist or are written otherwise.
+    rows = [("c", d, "007") for d in ("1/31/2001", "2/30/2001", "2001-01-31", "13/1/2001", "", None)] + [(None, "1/1/2001", "7")]
+    steps = itemset_plans.purchase_steps(spark.createDataFrame(rows, "customer_id string, txn_date string, product_id string"))
+    assert [tuple(r) for r in steps.collect()] == [("c", dt.date(2001, 1, 31), "7")]
+
+
+def test_purchase_sequences_match_their_sql(spark, sf001):
+    assert_same(itemset_plans.frequent_purchase_sequences_job(spark, sf001), sf001, itemset_plans.FREQUENT_PURCHASE_SEQUENCES_SQL)
