@@ -57,7 +57,8 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """The pieces of a model by their hashes, and the byte pairs that tell where they can't be.
 
-    ``inside`` marks the pairs that some piece holds, ``opening[n]`` those that some piece of n bytes starts with.
+    ``inside`` marks the pairs that some piece holds. Pieces of one and two bytes are found in ``one`` and ``two``.
+    For longer ones, bit n - 1 of ``early[k][pair]`` tells whether a piece of n bytes may have the pair at byte k.
     """
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray, hasher: tx.RunHasher, values: np.ndarray) -> None:
@@ -73,10 +74,16 @@ class Vocabulary:
         within[ends - 1] = False
         self.inside = np.zeros(1 << 16, bool)
         self.inside[pairs[within[:-1]]] = True
-        self.opening = np.zeros((sizes.max() + 1, 1 << 16), bool)
-        self.opening[1] = True
-        longer = sizes > 1
-        self.opening[sizes[longer], pairs[(ends - sizes)[longer]]] = True
+        self.one, self.two = np.full(1 << 8, -1), np.full(1 << 16, -1)
+        for place, piece in enumerate(pieces[i] for i in self.ids):
+            if len(piece) <= 2:
+                (self.one if len(piece) == 1 else self.two)[int.from_bytes(piece)] = place
+        self.early = np.zeros((3, 1 << 16), np.uint64)
+        self.longest = sizes.max(initial=1)
+        for n in range(3, self.longest + 1):
+            first = (ends - sizes)[sizes == n]
+            for k, early in enumerate(self.early):
+                early[pairs[first + k] if k + 2 <= n else slice(None)] |= np.uint64(1 << n - 1)
 
 
 class Lattices:
@@ -91,34 +98,50 @@ class Lattices:
         self.first = np.cumsum(size) - size
         left = np.repeat(size, size) - (np.arange(size.sum()) - np.repeat(self.first, size))
         begin = np.repeat(ends, size) - left
-        found, first_pair = [], np.append(pairs, 0)[begin]
-        for n, opening in enumerate(vocabulary.opening[1:], 1):
-            fits = np.flatnonzero(opening[first_pair] & (left >= n)) if n > 1 else np.arange(len(left))
-            at = vocabulary.table.get_indexer(tx.signed(hashes(begin[fits], begin[fits] + n)))
-            if (at >= 0).any():
-                found.append((n, fits[at >= 0], at[at >= 0]))
-        self.longest = found[-1][0] if found else 1
-        self.piece = np.full((len(left), self.longest), -1, np.int32)
-        score = np.full((len(left), self.longest), -np.inf, np.float32)
-        for n, fits, at in found:
-            self.piece[fits, n - 1], score[fits, n - 1] = vocabulary.ids[at], vocabulary.scores[at]
-        self.chance = np.zeros((len(left), self.longest), np.float32)
-        total = np.zeros(len(left) + self.longest + 1)
+        found = [(1, np.arange(len(left)), vocabulary.one[pairs[begin] >> 8])]
+        inner = np.flatnonzero(left > 1)
+        found.append((2, inner, vocabulary.two[pairs[begin[inner]]]))
+        may = np.bitwise_and.reduce([early[pairs[begin + k]] for k, early in enumerate(vocabulary.early)])
+        may &= np.uint64(2**64 - 1) >> (64 - np.minimum(left, 64)).astype(np.uint64)
+        some = np.flatnonzero(may)
+        may = may[some]
+        for n in range(3, vocabulary.longest + 1):
+            fits = some[may & np.uint64(1 << n - 1) != 0]
+            found.append((n, fits, vocabulary.table.get_indexer(tx.signed(hashes(begin[fits], begin[fits] + n)))))
+        found = [(n, fits[at >= 0], at[at >= 0]) for n, fits, at in found if (at >= 0).any()]
+        self.longest = max((n for n, _, _ in found), default=1)
+        # Pieces in the order of their nodes by the bytes left, as chances come from the end of a word to its start.
         # Short numbers are sorted in linear time.
         by_left = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
+        held = np.zeros(len(left), np.int64)
+        for _, fits, _ in found:
+            held[fits] += 1
+        ends_at = np.cumsum(held[by_left])
+        free = np.empty_like(held)
+        free[by_left] = ends_at - held[by_left]
+        node, size, score = (np.empty(held.sum(), kind) for kind in (np.int64, np.int64, np.float64))
+        self.piece = np.full((len(left), self.longest), -1, np.int32)
+        for n, fits, at in found:
+            place = free[fits]
+            node[place], size[place], score[place] = fits, n, vocabulary.scores[at]
+            self.piece[fits, n - 1] = vocabulary.ids[at]
+            free[fits] += 1
+        # The end of a word has the last place of ``total``, which stays 0.
+        ahead = np.where(left[node] > size, node + size, len(left))
+        total, chance = np.zeros(len(left) + 1), np.empty(len(node), np.float32)
         cuts = np.searchsorted(left[by_left], np.arange(1, left.max(initial=0) + 2))
-        lengths = np.arange(1, self.longest + 1)
-        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]), 1):
-            nodes, ahead = by_left[a:b], lengths[:k]
-            # Totals of long words are large, so they are added in double precision.
-            weight = score[nodes, : len(ahead)] + np.where(ahead < k, total[nodes[:, None] + ahead], 0)
-            top = weight[:, 0].copy()
-            for column in weight.T[1:]:  # far faster than a maximum along short rows
-                np.maximum(top, column, out=top)
-            weight = np.exp((weight - top[:, None]).astype(np.float32))
-            sums = weight.sum(1)
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            nodes, many = by_left[a:b], held[by_left[a:b]]
+            last = ends_at[a:b]
+            span, first = slice(last[0] - many[0], last[-1]), last - many - (last[0] - many[0])
+            weight = score[span] + total[ahead[span]]
+            top = np.maximum.reduceat(weight, first)
+            weight = np.exp((weight - np.repeat(top, many)).astype(np.float32))
+            sums = np.add.reduceat(weight, first)
             total[nodes] = top + np.log(sums)
-            self.chance[nodes, : len(ahead)] = weight / sums[:, None]
+            chance[span] = weight / np.repeat(sums, many)
+        self.chance = np.zeros((len(left), self.longest), np.float32)
+        self.chance[node, size - 1] = chance
         self.left, self.sums = left, self.chance.sum(1, dtype=np.float64)
 
 
@@ -257,9 +280,9 @@ def _segment(model, samples: int, decoded: bool = False):
             for part in tx.chunks(batch.column("text"), PART_BYTES):
                 n, doc = len(part.offsets) - 1, batch.column("doc_id")[part.first : part.last]
                 keys = tx.mix(doc.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(1))
-                pairs = byte_pairs(part.data)
+                pairs = byte_pairs(np.append(part.data, np.zeros(3, np.uint8)))
                 cut = np.zeros(len(part.data) + 1, bool)
-                cut[1:-1] = ~vocabulary.inside[pairs]
+                cut[1:-1] = ~vocabulary.inside[pairs[: max(len(part.data) - 1, 0)]]
                 cut[part.offsets] = True
                 begin = np.flatnonzero(cut)
                 words, ends = begin[:-1], begin[1:]
@@ -294,6 +317,8 @@ def sampled_segmentations(documents: DataFrame, model_file: str | None = None, s
     pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     if max(map(len, pieces[0])) > MOST_BYTES:
         raise ValueError(f"the model has pieces of more than {MOST_BYTES} bytes")
+    if len({piece for piece in pieces[0] if len(piece) == 1}) < 256:
+        raise ValueError("the model has no piece for some bytes")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     schema = "doc_id long, sample int, pieces array<int>, log_probability double, inclusion double"
     schema += ", text string" if decoded else ""
