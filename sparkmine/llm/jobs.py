@@ -36,7 +36,7 @@ def half_edited_fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per drawn document copy of the tempered source mixture."""
-    return mix_sources(read(spark, folder, "documents")).select("row.doc_id", "source", "pass", "block", "weight", "exponent")
+    return mix_sources(read(spark, folder, "documents")).select("row.doc_id", "source", "pass", "block", "place", "weight", "exponent")
 
 
 def top_embedding_products_job(spark: SparkSession, folder: str) -> DataFrame:

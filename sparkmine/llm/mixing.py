@@ -68,12 +68,17 @@ def temperature(sources: DataFrame, min_entropy: float, max_repeats: float, budg
     return max(spread, limit)
 
 
+def place(turn: Column) -> Column:
+    """Where a block comes in a pass."""
+    return F.xxhash64(turn.cast("long"), F.col("block").cast("long"))
+
+
 def mix_sources(documents: DataFrame, min_entropy: float = 0.97, max_repeats: float = 4.0, budget: float = 1.0, seed: int = 7) -> DataFrame:
     """Draw documents so that sources get their tempered share of ``budget`` times the corpus's tokens.
 
-    Returns (row, source, pass, block, weight, exponent), one row per drawn copy: ``row`` holds all
-    columns of the document, ``pass`` counts from 1. Within a pass, blocks follow each other in the
-    order of their hash with the pass. A source's draws exceed its share by less than one document.
+    Returns (row, source, pass, block, place, weight, exponent), one row per drawn copy: ``row`` holds all
+    columns of the document, ``pass`` counts from 1. Within a pass, blocks follow each other by ``place``, a
+    hash of pass and block, so every pass has its own order. A source's draws exceed its share by less than one document.
     A null source is a source of its own; documents without words, and sources without any, aren't drawn.
     """
     docs = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"))
@@ -92,7 +97,7 @@ def mix_sources(documents: DataFrame, min_entropy: float = 0.97, max_repeats: fl
     sources = sources.withColumn("weight", raised / scale).withColumn("quota", F.col("weight") * (budget * total))
     sources = sources.withColumn("whole", F.floor(F.col("quota") / F.col("all_tokens")))
     last = F.col("quota") - F.col("whole") * F.col("all_tokens")
-    order = Window.partitionBy("source").orderBy(F.xxhash64(F.col("whole") + 1, "block"), "block")
+    order = Window.partitionBy("source").orderBy(place(F.col("whole") + 1), "block")
     plan = sums.join(sources, "source").withColumn("before", F.sum("tokens").over(order) - F.col("tokens"))
     plan = stored(plan.select("source", "block", "weight", "whole", (last - F.col("before")).alias("left"), "tokens"))
     # A block is drawn in full or not at all, except for the one in which a source's share ends.
@@ -104,11 +109,13 @@ def mix_sources(documents: DataFrame, min_entropy: float = 0.97, max_repeats: fl
     cut = cut.withColumn("times", F.col("whole") + F.when(before < F.col("left"), 1).otherwise(0))
     columns = ["row", "block", "weight", "times"]
     drawn = drawn.select(columns).union(cut.select(columns)).where((F.col("times") > 0) & (tokens > 0))
+    drawn = drawn.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return drawn.select(
         "row",
         F.col("row.source").alias("source"),
-        F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("pass"),
+        "pass",
         "block",
+        place(F.col("pass")).alias("place"),
         "weight",
         F.lit(exponent).alias("exponent"),
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmine.llm import mixing
 from sparkmine.llm.mixing import mix_sources
 from sparkmine.llm.partial_matching import score_documents
 from sparkmine.llm.quality import SHARPNESS, quality_scores, vote
@@ -84,6 +85,27 @@ def test_mixture_meets_its_shares_and_repetition_limit(spark):
     assert mix_sources(frame.limit(0)).collect() == []
 
 
+def test_last_pass_takes_the_first_blocks_of_its_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 5)
+    frame = spark.createDataFrame([(i, "a b", "x" if i < 150 else "y") for i in range(200)], "doc_id long, text string, source string")
+    drawn = mix_sources(frame, min_entropy=0.99).select("source", "pass", "block", "place").distinct().collect()
+    cuts = 0
+    for source in "xy":
+        passes = {}
+        for r in drawn:
+            if r.source == source:
+                passes.setdefault(r["pass"], {})[r.block] = r.place
+        last = passes[max(passes)]
+        order = {r.block: r.place for r in spark.range(40).select(F.col("id").alias("block")).select("block", mixing.place(F.lit(max(passes))).alias("place")).collect()}
+        known = set(passes[1]) if max(passes) > 1 else set(order)
+        left_out = [order[b] for b in known - set(last)]
+        assert all(order[b] == at for b, at in last.items())
+        if max(passes) > 1:
+            cuts += len(left_out)
+            assert max(last.values()) < min(left_out, default=math.inf)
+    assert cuts
+
+
 def test_language_model_scores(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=40))) for i in range(60)] + [(100, None), (101, "zq xv jk wy pf gh"), (103, "")]
