@@ -63,3 +63,20 @@ def test_sums_in_many_small_parts(monkeypatch):
     whole = found()
     monkeypatch.setattr(set_blocks, "AT_ONCE", 70)
     assert np.array_equal(found(), whole)
+
+
+@pytest.mark.parametrize("rows_of_a_task", [10, 1_000_000])
+def test_sums_of_given_pairs(spark, monkeypatch, rows_of_a_task):
+    monkeypatch.setattr(set_blocks, "BLOCK_ROWS", rows_of_a_task)
+    rnd = random.Random(8)
+    left, right = ({(f"{side}{s}", str(m)): float(rnd.randint(1, 5)) for s in range(12) for m in range(15) if rnd.random() < 0.3} for side in "lr")
+    frames = [spark.createDataFrame([(s, m, v) for (s, m), v in x.items()], "set_id string, member string, value double") for x in (left, right)]
+    pairs = [(f"l{a}", f"r{b}") for a in range(14) for b in range(14) if rnd.random() < 0.4]
+    want = {}
+    for a, b in pairs:
+        both = [(left[a, m], right[b, m]) for m in map(str, range(15)) if (a, m) in left and (b, m) in right]
+        if both:
+            want[a, b] = (len(both), sum(x * y for x, y in both))
+    asked = spark.createDataFrame(pairs + pairs[:5], "id_1 string, id_2 string")
+    found = set_blocks.given_pair_sums(asked, *frames, {"dot": lambda x, y: x * y}).collect()
+    assert len(found) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in found} == want
