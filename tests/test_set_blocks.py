@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sparkmine.operators import set_blocks
-from sparkmine.operators.similarity import overlap_pairs
+from sparkmine.operators.similarity import jaccard_pairs, overlap_pairs
 from sparkmine.session import checkpoint_root
 
 
@@ -26,6 +26,17 @@ def test_pairs_of_common_members_are_not_stored(spark):
     assert stored_bytes(spark) - before < 5_000_000
 
 
+def test_pairs_that_only_share_members_are_not_stored(spark):
+    """1,500 sets of 12 of 60 members: most of the 1.1 million pairs meet at a rare member, but few are similar."""
+    rnd = random.Random(4)
+    sets = {f"s{i}": frozenset(rnd.sample(range(60), 12)) for i in range(1500)}
+    rows = spark.createDataFrame([(s, f"m{m}") for s, members in sets.items() for m in members], "s string, m string")
+    before = stored_bytes(spark)
+    found = {(r.id_1, r.id_2): r.inter for r in jaccard_pairs(rows, "s", "m", 0.5).collect()}
+    assert stored_bytes(spark) - before < 3_000_000
+    assert found == {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 8}
+
+
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_common_members_and_sums_match_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(set_blocks, "block_count", lambda sets: blocks)
