@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sparkmine.operators import set_blocks
-from sparkmine.operators.similarity import jaccard_pairs, overlap_pairs
+from sparkmine.operators.similarity import jaccard_pairs, lsh_candidates, overlap_pairs
 from sparkmine.session import checkpoint_root
 
 
@@ -37,6 +37,14 @@ def test_pairs_that_only_share_members_are_not_stored(spark):
     assert found == {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 8}
 
 
+def test_sets_that_share_many_buckets_are_stored_once(spark):
+    """1,200 sets with the same 30 buckets make 719,400 pairs, of which none is written on the way."""
+    banded = spark.range(36_000).selectExpr("concat('set ', id % 1200) AS set_id", "id div 1200 AS band", "7L AS bucket")
+    before = stored_bytes(spark)
+    assert lsh_candidates(banded).count() == 1200 * 1199 // 2
+    assert stored_bytes(spark) - before < 5_000_000
+
+
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_common_members_and_sums_match_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(set_blocks, "block_count", lambda sets: blocks)
