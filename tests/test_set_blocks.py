@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from sparkmine.operators import set_blocks
+from sparkmine.operators.ratings import item_similarity, neighbor_scores
 from sparkmine.operators.similarity import jaccard_pairs, lsh_candidates, overlap_pairs
 from sparkmine.session import checkpoint_root
 
@@ -45,6 +46,47 @@ def test_sets_that_share_many_buckets_are_stored_once(spark):
     assert stored_bytes(spark) - before < 5_000_000
 
 
+def test_weights_of_neighbours_are_not_stored(spark):
+    """1,200 businesses with the same five raters have 1.4 million weights, of which none is written."""
+    ratings = spark.range(6000).selectExpr("concat('u', id div 1200) AS user_id", "concat('b', id % 1200) AS business_id", "pmod(hash(id), 1000) / 200D AS rating")
+    requests = spark.range(1200).selectExpr("id AS request_id", "'u1' AS user_id", "concat('b', id) AS business_id")
+    before = stored_bytes(spark)
+    scores = neighbor_scores(ratings, requests, ["request_id"]).collect()
+    assert stored_bytes(spark) - before < 3_000_000
+    assert len(scores) == 1200 and {r.n for r in scores} == {1200}
+
+
+@pytest.mark.parametrize("at_once", [50, 1 << 20])
+def test_scores_of_requests_match_their_pairs(spark, monkeypatch, at_once):
+    monkeypatch.setattr(set_blocks, "AT_ONCE", at_once)
+    monkeypatch.setattr(set_blocks, "block_count", lambda sets: 3)
+    rnd = random.Random(6)
+    rated = {(f"u{u}", f"b{b}"): float(rnd.randint(1, 5)) for u in range(20) for b in range(25) if rnd.random() < 0.3}
+    ratings = spark.createDataFrame([(*pair, r) for pair, r in rated.items()], "user_id string, business_id string, rating double")
+    weights = {}
+    for r in item_similarity(ratings).collect():
+        weights[r.business_id_1, r.business_id_2] = weights[r.business_id_2, r.business_id_1] = r.weight
+    asked = [(n, f"u{rnd.randrange(22)}", f"b{rnd.randrange(27)}") for n in range(60)]
+    found = neighbor_scores(ratings, spark.createDataFrame(asked, "request_id long, user_id string, business_id string"), ["request_id"]).collect()
+    known = {end for pair in rated for end in pair}
+    assert len(found) == sum(u in known and b in known for _, u, b in asked)
+    raters = defaultdict(int)
+    for _, b in rated:
+        raters[b] += 1
+    for r in found:
+        of_user = {b: s for (u, b), s in rated.items() if u == r.user_id}
+        near = [(weights[r.business_id, b], s) for b, s in of_user.items() if (r.business_id, b) in weights]
+        if r.business_id in of_user and raters[r.business_id] >= 3:
+            near.append((item_weight_of_itself(rated, r.business_id), of_user[r.business_id]))
+        assert r.n == len(near)
+        assert r.numerator == pytest.approx(sum(w * s for w, s in near)) and r.denominator == pytest.approx(sum(abs(w) for w, _ in near))
+
+
+def item_weight_of_itself(rated, business: str) -> float:
+    """1.1, unless all raters agree."""
+    return 1.1 if len({s for (_, b), s in rated.items() if b == business}) > 1 else 0.0
+
+
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_common_members_and_sums_match_brute_force(spark, monkeypatch, blocks):
     monkeypatch.setattr(set_blocks, "block_count", lambda sets: blocks)
