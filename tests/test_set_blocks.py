@@ -10,7 +10,7 @@ import pytest
 
 from sparkmine.operators import set_blocks
 from sparkmine.operators.ratings import item_similarity, neighbor_scores
-from sparkmine.operators.similarity import jaccard_pairs, lsh_candidates, overlap_pairs
+from sparkmine.operators.similarity import jaccard_pairs, lsh_candidates, lsh_similar_pairs, overlap_pairs
 from sparkmine.session import checkpoint_root
 
 
@@ -46,6 +46,19 @@ def test_sets_that_share_many_buckets_are_stored_once(spark):
     assert stored_bytes(spark) - before < 5_000_000
 
 
+def test_candidates_that_are_not_similar_are_not_stored(spark):
+    """Of 1,500 sets of 8 of 24 members, most of the 1.1 million pairs share a bucket, but few are similar."""
+    rnd = random.Random(5)
+    sets = {f"s{i}": frozenset(rnd.sample(range(24), 8)) for i in range(1500)}
+    rows = spark.createDataFrame([(s, f"m{m}") for s, members in sets.items() for m in members], "s string, m string")
+    before = stored_bytes(spark)
+    found = {(r.id_1, r.id_2): r.similarity for r in lsh_similar_pairs(rows, "s", "m", 0.5).collect()}
+    assert stored_bytes(spark) - before < 2_000_000
+    similar = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sorted(sets), 2)}
+    similar = {pair: s for pair, s in similar.items() if s >= 0.5}
+    assert found.items() <= similar.items() and len(found) > 0.99 * len(similar)
+
+
 def test_weights_of_neighbours_are_not_stored(spark):
     """1,200 businesses with the same five raters have 1.4 million weights, of which none is written."""
     ratings = spark.range(6000).selectExpr("concat('u', id div 1200) AS user_id", "concat('b', id % 1200) AS business_id", "pmod(hash(id), 1000) / 200D AS rating")
